@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotcast.session import cut_lineage
+
 _PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
@@ -35,6 +37,10 @@ def with_global_position(df: DataFrame, order: list[Column | str], pos_col: str
     tagged = (ranged.withColumn("_pid", F.spark_partition_id())
                     .withColumn("_local", F.monotonically_increasing_id()
                                 - F.shiftleft(F.col("_pid").cast("long"), _PARTITION_SHIFT)))
+    # Range bounds are sampled from the input, whose row order after a shuffle is not fixed;
+    # a recomputation could partition differently. Materializing the numbered rows once in
+    # the shared checkpoint folder keeps counts and rows consistent, also after a lost executor.
+    tagged = cut_lineage(tagged)
     counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -50,20 +56,17 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float |
     statistics around each position reach the Spark driver, never the column itself.
     """
     vals = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
-    positioned = with_global_position(vals, [F.col("v")], "pos").cache()
-    try:
-        n = positioned.count()
-        if n == 0:
-            return [None for _ in probs]
-        wanted = {}
-        for q in probs:
-            h = q * (n - 1)
-            lo = int(h // 1)
-            wanted[q] = (h, lo, min(lo + 1, n - 1))
-        needed = sorted({p for _, lo, hi in wanted.values() for p in (lo, hi)})
-        got = {r["pos"]: r["v"] for r in positioned.filter(F.col("pos").isin(needed)).collect()}
-    finally:
-        positioned.unpersist()
+    positioned = with_global_position(vals, [F.col("v")], "pos")
+    n = positioned.count()
+    if n == 0:
+        return [None for _ in probs]
+    wanted = {}
+    for q in probs:
+        h = q * (n - 1)
+        lo = int(h // 1)
+        wanted[q] = (h, lo, min(lo + 1, n - 1))
+    needed = sorted({p for _, lo, hi in wanted.values() for p in (lo, hi)})
+    got = {r["pos"]: r["v"] for r in positioned.filter(F.col("pos").isin(needed)).collect()}
     out = []
     for q in probs:
         h, lo, hi = wanted[q]

@@ -60,3 +60,46 @@ def test_matches_sql(spark, scale, name, fn, query, key):
     got = fn(spark, base).toPandas()
     want = duck_for(base).execute(query).df()
     assert_frames_match(got, want, key)
+
+
+from slotcast.operators import encoding as enc  # noqa: E402
+from slotcast.operators import folds as fo  # noqa: E402
+from slotcast.operators import history as hi  # noqa: E402
+from slotcast.operators import impute as im  # noqa: E402
+from slotcast.operators import metrics as mx  # noqa: E402
+from slotcast.operators import profile as pr  # noqa: E402
+
+MORE = [
+    ("lag_features", hi.run_lag_features, hi.LAG_FEATURES_SQL, ["Index"]),
+    ("rolling_features", hi.run_rolling_features, hi.ROLLING_FEATURES_SQL, ["Index"]),
+    ("history_fallback", hi.run_history_fallback, hi.HISTORY_FALLBACK_SQL, ["Index"]),
+    ("profile_pivot", pr.run_profile_pivot, pr.PROFILE_PIVOT_SQL, ["geohash", "day"]),
+    ("profile_summary", pr.run_profile_summary, pr.PROFILE_SUMMARY_SQL, ["geohash", "day"]),
+    ("profile_trend", pr.run_profile_trend, pr.PROFILE_TREND_SQL, ["geohash", "day"]),
+    ("profile_dynamics", pr.run_profile_dynamics, pr.PROFILE_DYNAMICS_SQL, ["geohash", "day"]),
+    ("naive_baseline_r2", pr.run_naive_baseline_r2, pr.NAIVE_BASELINE_R2_SQL, []),
+    ("r2_scores", mx.run_r2_scores, mx.R2_SCORES_SQL, ["fold"]),
+    ("fold_report", mx.run_fold_report, mx.FOLD_REPORT_SQL, ["fold"]),
+    ("tail_r2", mx.run_tail_r2, mx.TAIL_R2_SQL, []),
+    ("extreme_counts", mx.run_extreme_counts, mx.EXTREME_COUNTS_SQL, ["fold"]),
+    ("asymmetric_gradients", mx.run_asymmetric_gradients, mx.ASYMMETRIC_GRADIENTS_SQL, ["Index"]),
+    ("asymmetric_mse", mx.run_asymmetric_mse, mx.ASYMMETRIC_MSE_SQL, []),
+    ("loo_encode", enc.run_loo_encode, enc.LOO_ENCODE_SQL, ["Index"]),
+    ("apply_encoding", enc.run_apply_encoding, enc.APPLY_ENCODING_SQL, ["Index"]),
+    ("kfold_encode", enc.run_kfold_encode, enc.KFOLD_ENCODE_SQL, ["Index"]),
+    ("interaction_encode", enc.run_interaction_encode, enc.INTERACTION_ENCODE_SQL, ["Index"]),
+    ("ordinal_encode", enc.run_ordinal_encode, enc.ORDINAL_ENCODE_SQL, ["Index"]),
+    ("shuffled_folds", fo.run_shuffled_folds, fo.SHUFFLED_FOLDS_SQL, ["Index"]),
+    ("stratified_folds", fo.run_stratified_folds, fo.STRATIFIED_FOLDS_SQL, ["Index"]),
+    ("impute_hierarchical", im.run_impute_hierarchical, im.IMPUTE_HIERARCHICAL_SQL, ["Index"]),
+    ("impute_train_median", im.run_impute_train_median, im.IMPUTE_TRAIN_MEDIAN_SQL, ["Index"]),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,fn,query,key", MORE, ids=[c[0] for c in MORE])
+def test_more_matches_sql(spark, scale, name, fn, query, key):
+    base = scale_dir(scale)
+    got = fn(spark, base).toPandas()
+    want = duck_for(base).execute(query).df()
+    assert_frames_match(got, want, key)
