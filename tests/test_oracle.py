@@ -103,3 +103,24 @@ def test_more_matches_sql(spark, scale, name, fn, query, key):
     got = fn(spark, base).toPandas()
     want = duck_for(base).execute(query).df()
     assert_frames_match(got, want, key)
+
+
+from slotcast.operators import spatial as sp  # noqa: E402
+
+SPATIAL = [
+    ("cell_dimension", sp.run_cell_dimension, sp.CELL_DIMENSION_SQL, ["geohash"]),
+    ("attach_coordinates", sp.run_attach_coordinates, sp.ATTACH_COORDINATES_SQL, ["Index"]),
+    ("centroid_offsets_rows", sp.run_centroid_offsets_rows, sp.CENTROID_OFFSETS_ROWS_SQL, ["Index"]),
+    ("centroid_offsets_cells", sp.run_centroid_offsets_cells, sp.CENTROID_OFFSETS_CELLS_SQL, ["geohash"]),
+    ("knn_join", sp.run_knn_join, sp.KNN_JOIN_SQL, ["geohash", "rank"]),
+    ("knn_aggregates", sp.run_knn_aggregates, sp.KNN_AGGREGATES_SQL, ["geohash"]),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,fn,query,key", SPATIAL, ids=[c[0] for c in SPATIAL])
+def test_spatial_matches_sql(spark, scale, name, fn, query, key):
+    base = scale_dir(scale)
+    got = fn(spark, base).toPandas()
+    want = duck_for(base).execute(query).df()
+    assert_frames_match(got, want, key)
