@@ -11,6 +11,13 @@ from slotcast.operators import forecasts as fx
 from slotcast.operators import panel as pn
 from slotcast.operators import reference as ref
 from slotcast.operators import tail
+from slotcast.operators import encoding as enc
+from slotcast.operators import folds as fo
+from slotcast.operators import history as hi
+from slotcast.operators import impute as im
+from slotcast.operators import metrics as mx
+from slotcast.operators import profile as pr
+from slotcast.operators import spatial as sp
 
 from .conftest import assert_frames_match, duck_for, scale_dir
 
@@ -62,12 +69,6 @@ def test_matches_sql(spark, scale, name, fn, query, key):
     assert_frames_match(got, want, key)
 
 
-from slotcast.operators import encoding as enc  # noqa: E402
-from slotcast.operators import folds as fo  # noqa: E402
-from slotcast.operators import history as hi  # noqa: E402
-from slotcast.operators import impute as im  # noqa: E402
-from slotcast.operators import metrics as mx  # noqa: E402
-from slotcast.operators import profile as pr  # noqa: E402
 
 MORE = [
     ("lag_features", hi.run_lag_features, hi.LAG_FEATURES_SQL, ["Index"]),
@@ -105,7 +106,6 @@ def test_more_matches_sql(spark, scale, name, fn, query, key):
     assert_frames_match(got, want, key)
 
 
-from slotcast.operators import spatial as sp  # noqa: E402
 
 SPATIAL = [
     ("cell_dimension", sp.run_cell_dimension, sp.CELL_DIMENSION_SQL, ["geohash"]),
