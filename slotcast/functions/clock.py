@@ -16,16 +16,17 @@ def parse_clock(col: Column | str) -> Column:
     """Struct(hour, minute, slot); all NULL unless the text is ``H:M`` in range.
 
     One or two ASCII digits each side of a colon and nothing else; hour 0-23, minute 0-59.
+    One pattern test per row; the numbers are then plain substrings cast to int.
     """
     text = F.col(col) if isinstance(col, str) else col
     shaped = F.coalesce(text.rlike(_TIME_PATTERN), F.lit(False))
-    hour = F.regexp_extract(text, _TIME_PATTERN, 1).cast("int")
-    minute = F.regexp_extract(text, _TIME_PATTERN, 2).cast("int")
+    hour = F.when(shaped, F.substring_index(text, ":", 1).cast("int"))
+    minute = F.when(shaped, F.substring_index(text, ":", -1).cast("int"))
     ok = shaped & (hour <= 23) & (minute <= 59)
     return F.struct(
         F.when(ok, hour).alias("hour"),
         F.when(ok, minute).alias("minute"),
-        F.when(ok, hour * (60 // SLOT_MINUTES) + F.floor(minute / SLOT_MINUTES).cast("int")).alias("slot"),
+        F.when(ok, hour * (60 // SLOT_MINUTES) + (minute / F.lit(SLOT_MINUTES)).cast("int")).alias("slot"),
     )
 
 

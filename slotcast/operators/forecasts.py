@@ -22,14 +22,13 @@ MOVED = 0.005
 
 def forecasts_once(fc: DataFrame) -> DataFrame:
     """One row per (model, Index); re-sent rows are identical. NaN becomes NULL."""
-    return (fc.dropDuplicates(["model", "Index"])
-              .select("model", "Index", values.nan_to_null(F.col("demand")).alias("demand")))
+    return (fc.select("model", "Index", values.nan_to_null(F.col("demand")).alias("demand")).distinct())
 
 
 def model_values(fc: DataFrame, model: str) -> DataFrame:
     """(Index, demand) of one model, once per Index, NaN as NULL."""
-    return (fc.filter(F.col("model") == model).dropDuplicates(["Index"])
-              .select("Index", values.nan_to_null(F.col("demand")).alias("demand")))
+    return (fc.filter(F.col("model") == model)
+              .select("Index", values.nan_to_null(F.col("demand")).alias("demand")).distinct())
 
 
 def align(fc: DataFrame, left: str = ANCHOR, right: str = PEAK) -> DataFrame:

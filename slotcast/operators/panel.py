@@ -56,10 +56,12 @@ def labelled_readings(obs_raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     """Usable labelled readings once per Index.
 
     Columns: Index, geohash, day, hour, minute, slot, demand, then ``keep`` attributes.
-    Filtering runs before de-duplication so the shuffle carries only usable rows, and the
-    de-duplication groups on Index, a key with no hot values.
+    Filtering and projection run before de-duplication, so the shuffle carries only usable
+    rows and needed columns. Re-sent copies are identical, so ``distinct`` collapses them
+    with a hash aggregate; rows are spread by the hash of all columns, Index included, so
+    no key is hot.
     """
-    return _clean(parse_rows(obs_raw), keep, labelled=True).dropDuplicates(["Index"])
+    return _clean(parse_rows(obs_raw), keep, labelled=True).distinct()
 
 
 def test_readings(test_raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -85,7 +87,7 @@ def all_rows_once(obs_raw: DataFrame, test_raw: DataFrame, cols: list[str]) -> D
     """Every distinct Index of both tables (copies are identical) with ``cols``."""
     return (obs_raw.select("Index", *cols)
             .unionByName(test_raw.select("Index", *cols))
-            .dropDuplicates(["Index"]))
+            .distinct())
 
 
 # ---------------------------------------------------------------- per-row features
@@ -253,7 +255,7 @@ def run_interaction_keys(spark, base):
     obs = readers.read_observations(spark, base)
     test = readers.read_test_rows(spark, base)
     rows = _clean(parse_rows(obs), (), labelled=False).unionByName(test_readings(test))
-    return interaction_keys(rows.dropDuplicates(["Index"]))
+    return interaction_keys(rows.distinct())
 
 
 def run_target_bins(spark, base):
