@@ -209,3 +209,19 @@ def test_reference_stats_do_not_depend_on_partitioning(spark, n_part):
     want = pd.DataFrame(data, columns=["Index", "geohash", "day", "slot", "demand"]).groupby("geohash")["demand"]
     assert got["n"].tolist() == want.count().sort_index().tolist()
     assert all(math.isclose(a, b) for a, b in zip(got["d48_gh_mean"], want.mean().sort_index()))
+
+
+def test_test_targets_never_reach_history_features(spark):
+    from slotcast.operators import panel as pn
+
+    train = rows(spark, [(i, "a", 48, i, i / 10) for i in range(6)],
+                 "Index long, geohash string, day int, slot int, demand double")
+    outs = []
+    for fake in (0.0, 1.0):
+        # made-up test rows that carry a target the split must hide
+        test = rows(spark, [(100 + i, "a", 49, 9 + i, fake) for i in range(4)],
+                    "Index long, geohash string, day int, slot int, demand double")
+        panel = pn.union_splits(train, test)
+        assert panel.filter("split = 'test' and demand is not null").count() == 0
+        outs.append(hi.history_features(panel).drop("demand").toPandas().sort_values("Index").reset_index(drop=True))
+    pd.testing.assert_frame_equal(outs[0], outs[1])
