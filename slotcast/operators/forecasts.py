@@ -105,6 +105,29 @@ def candidate_report(pairs: DataFrame, weights: tuple[float, ...] = SWEEP_WEIGHT
                  (F.lit(100.0) * F.avg(moved.cast("double"))).alias("pct_moved")))
 
 
+def candidate_agreement(pairs: DataFrame, weights: tuple[float, ...] = SWEEP_WEIGHTS) -> DataFrame:
+    """For each pair of anchor weights: rows, correlation and mean / max absolute difference.
+
+    Every candidate is a column of the same row, so one aggregation pass covers all pairs;
+    no pairs of rows are formed.
+    """
+    def cand(w: float):
+        return values.clip01(F.lit(w) * F.col("stack") + F.lit(1.0 - w) * F.col("peak"))
+    wide = pairs.select(*[cand(w).alias(f"c{i}") for i, w in enumerate(weights)])
+    combos = [(i, j) for i in range(len(weights)) for j in range(i + 1, len(weights))]
+    aggs = []
+    for i, j in combos:
+        d = F.abs(F.col(f"c{i}") - F.col(f"c{j}"))
+        aggs += [F.corr(f"c{i}", f"c{j}").alias(f"r_{i}_{j}"), F.avg(d).alias(f"m_{i}_{j}"),
+                 F.max(d).alias(f"x_{i}_{j}")]
+    agg = wide.agg(F.count("*").alias("n_rows"), *aggs)
+    rows = [F.struct(F.lit(float(weights[i])).alias("weight_a"), F.lit(float(weights[j])).alias("weight_b"),
+                     F.col(f"r_{i}_{j}").alias("corr"), F.col(f"m_{i}_{j}").alias("mean_abs_diff"),
+                     F.col(f"x_{i}_{j}").alias("max_abs_diff")) for i, j in combos]
+    return agg.select("n_rows", F.explode(F.array(*rows)).alias("p")).select(
+        "p.weight_a", "p.weight_b", "n_rows", "p.corr", "p.mean_abs_diff", "p.max_abs_diff")
+
+
 def fold_average(fc: DataFrame) -> DataFrame:
     """Mean over models of each model's clipped value, for ids every model covers."""
     once = forecasts_once(fc)
@@ -166,6 +189,11 @@ def run_candidate_report(spark, base):
     return candidate_report(usable_pairs(readers.read_forecasts(spark, base)))
 
 
+def run_candidate_agreement(spark, base):
+    """Pairwise agreement of the anchor-weight blend candidates."""
+    return candidate_agreement(usable_pairs(readers.read_forecasts(spark, base)))
+
+
 def run_fold_average(spark, base):
     """Average of clipped forecasts over all saved models."""
     return fold_average(readers.read_forecasts(spark, base))
@@ -216,6 +244,13 @@ SELECT w AS weight, count(*) AS n_rows, avg(c) AS mean, stddev_samp(c) AS std_sa
        count_if(c >= 0.99) AS n_high, 100.0 * avg(CAST(abs(c - a) > 0.005 AS DOUBLE)) AS pct_moved
 FROM c GROUP BY w""")
 
+CANDIDATE_AGREEMENT_SQL = sql.with_ctes(sql.FORECASTS_CTE, """
+c AS (SELECT w, Index, greatest(0.0, least(1.0, w * stack + (1 - w) * peak)) AS v
+      FROM pairs, (SELECT unnest([0.45, 0.50, 0.55, 0.60, 0.65]) AS w))""", body="""
+SELECT a.w AS weight_a, b.w AS weight_b, count(*) AS n_rows, corr(a.v, b.v) AS corr,
+       avg(abs(a.v - b.v)) AS mean_abs_diff, max(abs(a.v - b.v)) AS max_abs_diff
+FROM c a JOIN c b ON a.Index = b.Index AND a.w < b.w GROUP BY a.w, b.w""")
+
 FOLD_AVERAGE_SQL = sql.with_ctes(sql.FORECASTS_CTE, body="""
 SELECT Index, avg(greatest(0.0, least(1.0, demand))) AS demand
 FROM fc WHERE demand IS NOT NULL GROUP BY Index

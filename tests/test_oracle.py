@@ -43,6 +43,7 @@ CASES = [
     ("blend_sweep", fx.run_blend_sweep, fx.BLEND_SWEEP_SQL, ["weight", "Index"]),
     ("candidate_report", fx.run_candidate_report, fx.CANDIDATE_REPORT_SQL, ["weight"]),
     ("fold_average", fx.run_fold_average, fx.FOLD_AVERAGE_SQL, ["Index"]),
+    ("candidate_agreement", fx.run_candidate_agreement, fx.CANDIDATE_AGREEMENT_SQL, ["weight_a", "weight_b"]),
     ("prediction_summary", fx.run_prediction_summary, fx.PREDICTION_SUMMARY_SQL, ["model"]),
     ("prediction_drift", fx.run_prediction_drift, fx.PREDICTION_DRIFT_SQL, []),
     ("top_quantile", tail.run_top_quantile, tail.TOP_QUANTILE_SQL, ["Index"]),
