@@ -42,6 +42,9 @@ ORDINARY = (
     "mountain", "museum", "music", "nation", "nature", "northern", "other", "parents", "photography",
     "physics", "poetry", "reading", "recipes", "research", "river", "school", "science", "station", "theatre",
     "thermal", "thing", "travel", "university", "weather", "wiki", "winter", "wonder", "writers")
+#: The most common letter pairs of English. Three in a row stand for sites with coined names, which are ordinary too.
+LETTER_PAIRS = ("th", "he", "in", "er", "an", "re", "on", "at", "en", "nd", "ti", "es", "or", "te", "of", "ed", "is", "it",
+                "al", "ar", "st", "to", "nt", "ng")
 BEGINNINGS = ("", "www.", "m.", "blog.", "shop.", "news.")
 ENDINGS = (".example.com/en/12", ".example.org/de/7.html", ".example.net/fr/381/", ".example.org/es/45",
            ".example.com/news/2020/", ".example.net/")
@@ -88,8 +91,12 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
     def hosts(names: tuple[str, ...], label: int) -> DataFrame:
         return spark.range(1).select(F.explode(F.array(*map(F.lit, names))).alias("name"), F.lit(float(label)).alias("label"))
 
+    places = range(len(LETTER_PAIRS))
+    coined = [f"https://{BEGINNINGS[(i + j) % 6]}{LETTER_PAIRS[i]}{LETTER_PAIRS[j]}{LETTER_PAIRS[(i * j) % len(places)]}{ENDINGS[j % 6]}"
+              for i in places for j in places]
     urls = [F.concat(F.lit("https://" + beginning), "name", F.lit(ending)) for beginning in BEGINNINGS for ending in ENDINGS]
-    return hosts(UNWANTED, 1).union(hosts(ORDINARY, 0)).select(F.explode(F.array(*urls)).alias("url"), "label")
+    named = hosts(UNWANTED, 1).union(hosts(ORDINARY, 0)).select(F.explode(F.array(*urls)).alias("url"), "label")
+    return named.union(hosts(tuple(coined), 0))
 
 
 def train(labelled: DataFrame, regularisation: float = 0.002) -> LogisticRegressionModel:
