@@ -49,6 +49,8 @@ BEGINNINGS = ("", "www.", "m.", "blog.", "shop.", "news.")
 ENDINGS = (".example.com/en/12", ".example.org/de/7.html", ".example.net/fr/381/", ".example.org/es/45",
            ".example.com/news/2020/", ".example.net/")
 BINS = 1 << 14
+#: Sites are blocked only when the classifier is this sure, since an unknown name proves nothing.
+BLOCK_FROM = 0.9
 SIZES = (3, 4, 5)
 
 
@@ -113,7 +115,7 @@ def judge(urls: DataFrame, model: LogisticRegressionModel, keep: list[str], url:
     model = model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_chance").setFeaturesCol("_features")
     scored = model.transform(_features(parts)).withColumn("unwanted", vector_to_array("_chance")[1])
     scored = scored.withColumn("_rule", fitting_rule(F.col("host"), F.col("path")))
-    own = F.when((F.col("host") != "") & (F.col("unwanted") > 0.5), BLOCK).otherwise(ALLOW)
+    own = F.when((F.col("host") != "") & (F.col("unwanted") >= BLOCK_FROM), BLOCK).otherwise(ALLOW)
     return scored.select(*keep, "host", "path", F.col("_rule.rule").alias("rule"),
                          F.coalesce("_rule.verdict", own).alias("verdict"), "unwanted")
 
