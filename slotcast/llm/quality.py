@@ -72,6 +72,10 @@ def statistics(piece: TextSlice) -> np.ndarray:
         np.log((n_words + 10.0) / (lines + 1.0))], 1)
 
 
+class NoClasses(ValueError):
+    """A quality class has no labelled document."""
+
+
 @dataclass(frozen=True)
 class QualityModel:
     means: list[np.ndarray]
@@ -99,7 +103,7 @@ def fit(described: DataFrame, label: str = "quality") -> QualityModel:
                  *[F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{i}_{j}") for i, j in pairs]))
     found = {r[label]: r for r in sums.collect()}
     if len(found) < 2:
-        raise ValueError("both quality classes must occur among the labelled rows")
+        raise NoClasses("both quality classes must occur among the labelled rows")
     size = np.array([found[k]["n"] for k in (0, 1)], float)
     means = [np.array([found[k][f"m{i}"] for i in range(len(FEATURES))]) for k in (0, 1)]
     own = []
@@ -134,6 +138,19 @@ def labelled_quality(labels: DataFrame) -> DataFrame:
     return labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
 
 
+def keep_good(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents that aren't rejected, with their columns; learns from all labels. Without both classes all stay."""
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                        F.col(f"`{id_column}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    usable = labelled_quality(labels)
+    labelled = describe(whole.join(usable, "doc_id"), ["doc_id", "quality"])
+    try:
+        model = fit(labelled)
+    except NoClasses:
+        return docs
+    return score(describe(whole, ["row"]), model, ["row"]).filter("predicted = 1").select("row.*")
+
+
 def run_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Scores each document's quality, learning from the labels of the three quarters not held out."""
     docs = spark.read.parquet(table_path(folder, "documents"))
