@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 # The standard geohash base-32 alphabet (digits, then letters without a, i, l, o).
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 CELL_LENGTH = 6
-_CELL_PATTERN = "^[0-9b-hjkmnp-z]{%d}$"
+_CELL_PATTERN = r"^[0-9b-hjkmnp-z]{%d}\z"
 
 
 def normalized_geohash(col: Column | str) -> Column:
-    """Trim surrounding spaces and lower-case the cell text."""
-    return F.lower(F.trim(F.col(col) if isinstance(col, str) else col))
+    """Trim surrounding white space and lower-case the cell text."""
+    return F.lower(F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(" \t\n\x0b\f\r")))
 
 
 def is_valid_geohash(norm: Column, length: int = CELL_LENGTH) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 SLOT_MINUTES = 15
 SLOTS_PER_DAY = 96
-_TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})$"
+_TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def parse_clock(col: Column | str) -> Column:

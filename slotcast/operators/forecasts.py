@@ -5,7 +5,7 @@ Forecast tables are keyed by Index. They are always joined on it, never by posit
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast import oracle_parts as sql
@@ -105,6 +105,12 @@ def candidate_report(pairs: DataFrame, weights: tuple[float, ...] = SWEEP_WEIGHT
                  (F.lit(100.0) * F.avg(moved.cast("double"))).alias("pct_moved")))
 
 
+def correlation(a: str, b: str) -> Column:
+    """Pearson correlation of two columns without gaps; NULL if either is constant."""
+    constant = (F.min(a) == F.max(a)) | (F.min(b) == F.max(b))
+    return F.when(~constant, F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
+
+
 def candidate_agreement(pairs: DataFrame, weights: tuple[float, ...] = SWEEP_WEIGHTS) -> DataFrame:
     """For each pair of anchor weights: rows, correlation and mean / max absolute difference.
 
@@ -118,7 +124,7 @@ def candidate_agreement(pairs: DataFrame, weights: tuple[float, ...] = SWEEP_WEI
     aggs = []
     for i, j in combos:
         d = F.abs(F.col(f"c{i}") - F.col(f"c{j}"))
-        aggs += [F.corr(f"c{i}", f"c{j}").alias(f"r_{i}_{j}"), F.avg(d).alias(f"m_{i}_{j}"),
+        aggs += [correlation(f"c{i}", f"c{j}").alias(f"r_{i}_{j}"), F.avg(d).alias(f"m_{i}_{j}"),
                  F.max(d).alias(f"x_{i}_{j}")]
     agg = wide.agg(F.count("*").alias("n_rows"), *aggs)
     rows = [F.struct(F.lit(float(weights[i])).alias("weight_a"), F.lit(float(weights[j])).alias("weight_b"),
@@ -152,7 +158,7 @@ def prediction_drift(pairs: DataFrame) -> DataFrame:
     """Correlation of peak and anchor, share moved by more than 0.005, count changed at all."""
     d = F.abs(F.col("peak") - F.col("stack"))
     return pairs.agg(F.count("*").alias("n_rows"),
-                     F.corr("peak", "stack").alias("corr"),
+                     correlation("peak", "stack").alias("corr"),
                      (F.lit(100.0) * F.avg((d > MOVED).cast("double"))).alias("pct_moved"),
                      F.count_if(d > 1e-6).alias("n_changed"))
 

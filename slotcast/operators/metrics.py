@@ -28,11 +28,16 @@ def r2_expr(sse: Column, sst: Column) -> Column:
              .otherwise(F.lit(1.0) - sse / sst))
 
 
+def _spread(y: Column) -> Column:
+    """Population variance, exactly 0 for equal values: merged partial variances leave a remainder."""
+    return F.when(F.min(y) == F.max(y), F.lit(0.0)).otherwise(F.var_pop(y))
+
+
 def _sums(y: Column, p: Column, cond: Column | None = None) -> list[Column]:
     if cond is not None:
         y, p = F.when(cond, y), F.when(cond, p)
     err = (y - p) * (y - p)
-    return [F.count(y).alias("_n"), F.sum(err).alias("_sse"), F.var_pop(y).alias("_var")]
+    return [F.count(y).alias("_n"), F.sum(err).alias("_sse"), _spread(y).alias("_var")]
 
 
 def r2_table(df: DataFrame, group: list[str], rollup: bool = False) -> DataFrame:
@@ -63,7 +68,7 @@ def fold_report(scored: DataFrame) -> DataFrame:
         *_sums(y, p), F.count_if(tail).alias("n_extreme"),
         F.count(F.when(tail, y)).alias("_tn"),
         F.sum(F.when(tail, (y - p) * (y - p))).alias("_tsse"),
-        F.var_pop(F.when(tail, y)).alias("_tvar"))
+        _spread(F.when(tail, y)).alias("_tvar"))
     tail_r2 = F.when(F.col("_tn") > TAIL_MIN_ROWS, r2_expr(F.col("_tsse"), F.col("_tvar") * F.col("_tn")))
     return agg.select(F.col("fold").cast("int").alias("fold"), F.col("_n").cast("long").alias("n_rows"),
                       F.col("n_extreme").cast("long").alias("n_extreme"),
