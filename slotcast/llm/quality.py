@@ -140,15 +140,14 @@ def labelled_quality(labels: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that aren't rejected, with their columns; learns from all labels. Without both classes all stay."""
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                        F.col(f"`{id_column}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-    usable = labelled_quality(labels)
-    labelled = describe(whole.join(usable, "doc_id"), ["doc_id", "quality"])
+    narrow = docs.select(F.col(f"`{id_column}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     try:
-        model = fit(labelled)
+        model = fit(describe(narrow, ["doc_id"]).join(labelled_quality(labels), "doc_id"))
     except NoClasses:
         return docs
-    return score(describe(whole, ["row"]), model, ["row"]).filter("predicted = 1").select("row.*")
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(f"`{text}`").alias("text"))
+    scored = map_texts(whole, "text", ["row"], lambda piece: [model.score(statistics(piece))], "score double")
+    return scored.filter(F.col("score") >= THRESHOLD).select("row.*")
 
 
 def run_quality(spark: SparkSession, folder: str) -> DataFrame:
