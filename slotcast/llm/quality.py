@@ -17,10 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.llm.textarrays import WHITE, TextSlice, map_texts
+from slotcast.llm.textarrays import WHITE, TextSlice, map_texts, text_slices
 from slotcast.session import cut_lineage, table_path
 
 FEATURES = ["words", "word_length", "symbols", "marks", "capitals", "digits", "no_letter_words",
@@ -145,9 +146,13 @@ def keep_good(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", tex
         model = fit(describe(narrow, ["doc_id"]).join(labelled_quality(labels), "doc_id"))
     except NoClasses:
         return docs
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(f"`{text}`").alias("text"))
-    scored = map_texts(whole, "text", ["row"], lambda piece: [model.score(statistics(piece))], "score double")
-    return scored.filter(F.col("score") >= THRESHOLD).select("row.*")
+
+    @F.arrow_udf("double")
+    def probability(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *(model.score(statistics(piece)) for piece in text_slices(texts))]))
+
+    # Only the text goes to Python; the other columns wait in Spark's own memory, which can spill.
+    return docs.filter(probability(F.col(f"`{text}`").cast("string")) >= THRESHOLD)
 
 
 def run_quality(spark: SparkSession, folder: str) -> DataFrame:
