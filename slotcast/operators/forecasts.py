@@ -86,17 +86,21 @@ def weighted_blend(pairs: DataFrame, weights: tuple[float, float] = FINAL_WEIGHT
     return pairs.select("Index", (F.lit(ws) * F.col("stack") + F.lit(wp) * F.col("peak")).alias("demand"))
 
 
-def blend_sweep(pairs: DataFrame, weights: tuple[float, ...] = SWEEP_WEIGHTS) -> DataFrame:
-    """One clipped candidate per anchor weight: ``w·stack + (1 − w)·peak``."""
+def _sweep(pairs: DataFrame, weights: tuple[float, ...]) -> DataFrame:
     w = F.explode(F.array(*[F.lit(float(x)) for x in weights])).alias("weight")
     swept = pairs.select("Index", "stack", "peak", w)
     mix = F.col("weight") * F.col("stack") + (F.lit(1.0) - F.col("weight")) * F.col("peak")
-    return swept.select("weight", "Index", values.clip01(mix).alias("demand"))
+    return swept.select("weight", "Index", "stack", values.clip01(mix).alias("demand"))
+
+
+def blend_sweep(pairs: DataFrame, weights: tuple[float, ...] = SWEEP_WEIGHTS) -> DataFrame:
+    """One clipped candidate per anchor weight: ``w·stack + (1 − w)·peak``."""
+    return _sweep(pairs, weights).drop("stack")
 
 
 def candidate_report(pairs: DataFrame, weights: tuple[float, ...] = SWEEP_WEIGHTS) -> DataFrame:
     """Per anchor weight: count, mean, sample spread, high values and share moved from anchor."""
-    swept = blend_sweep(pairs, weights).join(pairs.select("Index", "stack"), "Index")
+    swept = _sweep(pairs, weights)
     moved = F.abs(F.col("demand") - values.clip01(F.col("stack"))) > MOVED
     return (swept.groupBy("weight")
             .agg(F.count("*").alias("n_rows"), F.avg("demand").alias("mean"),

@@ -16,9 +16,15 @@ CANDIDATE_WEIGHTS = (0.85, 0.90, 0.95)
 
 
 def final_forecast(fc: DataFrame, test_raw: DataFrame, saved_base: DataFrame | None = None) -> DataFrame:
-    """Stack and peak joined on test ids; base = saved base or 0.983·stack + 0.017·peak; lift; clip."""
+    """Stack and peak joined on test ids; base = 0.983·stack + 0.017·peak; lift; clip.
+
+    Where ``saved_base`` (Index, demand) has a value for an id, that is its base instead.
+    """
     pairs = fx.usable_pairs(fc, restrict_to=test_raw)
-    base = saved_base if saved_base is not None else fx.weighted_blend(pairs)
+    base = fx.weighted_blend(pairs)
+    if saved_base is not None:
+        saved = saved_base.groupBy("Index").agg(F.max(values.nan_to_null(F.col("demand"))).alias("_saved"))
+        base = base.join(saved, "Index", "left").select("Index", F.coalesce("_saved", "demand").alias("demand"))
     return tail.max_jump(pairs, base=base)
 
 

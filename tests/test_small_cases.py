@@ -19,6 +19,7 @@ from slotcast.operators import profile as pr
 from slotcast.operators import reference as rf
 from slotcast.operators import spatial as sp
 from slotcast.operators import tail
+from slotcast.plans import submission
 
 
 def rows(spark, data, schema):
@@ -225,3 +226,13 @@ def test_test_targets_never_reach_history_features(spark):
         assert panel.filter("split = 'test' and demand is not null").count() == 0
         outs.append(hi.history_features(panel).drop("demand").toPandas().sort_values("Index").reset_index(drop=True))
     pd.testing.assert_frame_equal(outs[0], outs[1])
+
+
+def test_partial_saved_base_keeps_every_id(spark):
+    fc = spark.createDataFrame([(m, i, v) for i in (1, 2, 3) for m, v in (("stack", 0.2), ("peak", 0.1 * i))],
+                               "model string, Index long, demand double")
+    saved = spark.createDataFrame([(1, 0.5), (2, float("nan")), (9, 0.7)], "Index long, demand double")
+    got = {r["Index"]: r["demand"] for r in submission.final_forecast(fc, fc.select("Index"), saved).collect()}
+    assert set(got) == {1, 2, 3}
+    assert got[1] == 0.5
+    assert abs(got[2] - (0.983 * 0.2 + 0.017 * 0.2)) < 1e-12
