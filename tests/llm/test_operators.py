@@ -188,3 +188,13 @@ def test_empty_tables(docs):
     assert language_model.score(none, F.lit(False)).count() == 0
     assert mixing.mix(none, {"source": F.col("label")}).count() == 0
     assert rules.judge(none, ["doc_id"]).count() == 0
+
+
+def test_quality_filter_keeps_rows_whole(spark):
+    good = "The old harbour town woke slowly, and people walked to the market. " * 12
+    rows = [(i, good + str(i), i) for i in range(20)] + [(i, "## $$ %% || <> 77 " * 20 + str(i), i) for i in range(20, 40)]
+    docs = spark.createDataFrame(rows + [(40, None, 40), (41, "", None)], "doc_id long, text string, score int")
+    labels = spark.createDataFrame([(i, int(i < 20)) for i in range(40)], "doc_id long, quality int")
+    kept = quality.keep_good(docs, labels)
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect() if r["doc_id"] < 40} == set(rows[:20])
