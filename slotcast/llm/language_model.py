@@ -28,7 +28,6 @@ from slotcast.session import cut_lineage, table_path
 
 BLOCK_DOCS = 2048
 BLOCKS_PER_SHARD = 4
-FITTED_BLOCKS = 16
 BUCKETS = 24
 _END = np.uint64(0x5DEECE66D5DEECE7)
 _ONE = np.uint64(1)
@@ -149,14 +148,12 @@ def _shares(word, pair, context, tokens: int, words: int) -> tuple[np.ndarray, n
 
 
 def fit(blocks: DataFrame, counts: DataFrame, rounds: int = 25) -> Mixture:
-    """Learns the mixture weights on up to about FITTED_BLOCKS blocks, drawn by a hash of their number.
+    """Learns the mixture weights on all training words.
 
-    All counts come from the whole corpus. Tasks only send histograms of the shares, whose size is fixed.
+    Tasks only send histograms of the shares, whose size is fixed.
     """
     totals = counts.filter("block = -1").agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).first()
     tokens, words = totals["tokens"] or 0, totals["words"] or 0
-    n = counts.filter("block >= 0").select("block").distinct().count()
-    drawn = F.pmod(F.xxhash64("block"), F.lit(max(1, n // FITTED_BLOCKS))) == 0
 
     def histogram(key, docs: pa.Table, found: pa.Table) -> pa.Table:
         word, pair, context, begins = _token_counts(docs, found)
@@ -166,7 +163,7 @@ def fit(blocks: DataFrame, counts: DataFrame, rounds: int = 25) -> Mixture:
         codes, n = np.unique((bucket << 16) | (steps[0] << 8) | steps[1], return_counts=True)
         return pa.table({"code": codes, "n": n})
 
-    sums = (blocks.filter(drawn).groupBy("block").cogroup(counts.filter("block >= 0").filter(drawn).groupBy("block"))
+    sums = (blocks.groupBy("block").cogroup(counts.filter("block >= 0").groupBy("block"))
                   .applyInArrow(histogram, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas())
     weights = np.full((BUCKETS, 3), 1 / 3)
     code, n = sums["code"].to_numpy(np.int64), sums["n"].to_numpy(float)

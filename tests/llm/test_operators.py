@@ -113,6 +113,18 @@ def test_model_scores_follow_the_counts(docs):
         assert math.isclose(r["base_score"], base, rel_tol=1e-9) and r["score"] < 0
 
 
+def test_model_scores_do_not_depend_on_blocks(spark, monkeypatch):
+    # Made-up texts; those of the second half repeat themselves far more than those of the first.
+    texts = [" ".join(f"w{k * j % 23}" for j in range(30)) if k < 40 else "to be or not to be " * 5 for k in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = []
+    for size in (2048, 1):
+        monkeypatch.setattr(language_model, "BLOCK_DOCS", size)
+        scores = {r["doc_id"]: r["score"] for r in language_model.score(docs, F.col("doc_id") % 5 == 1).collect()}
+        found.append([scores[k] for k in range(len(texts))])
+    assert np.allclose(*found, rtol=1e-9)
+
+
 def test_rules_count_like_plain_python(docs):
     for r in rules.judge(docs, ["doc_id"]).collect():
         text = TEXTS[r["doc_id"]] or ""
