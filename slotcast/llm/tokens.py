@@ -4,13 +4,17 @@ The vocabulary's split pattern never joins a word with the white space after it,
 cut before every single white-space character between two words. Each distinct cut is encoded
 once and the ids are put back together with numpy, which is several times faster than encoding
 every text. Texts with other Unicode white space are encoded in one go.
+
+The vocabulary's added tokens, such as an end-of-text mark, keep their own id where a text holds them.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -20,6 +24,7 @@ from slotcast.llm.textarrays import WHITE, TextSlice, span_hashes
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+ADDED_TOKENS = "byte_bpe_50k.json"
 CACHED_WORDS = 200_000
 _OTHER_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80|[\x1c-\x1f]")
 
@@ -30,7 +35,12 @@ class WordTokenizer:
     def __init__(self, folder: str):
         with open(os.path.join(folder, VOCABULARY), "rb") as lines:
             ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
-        self._encode = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        with open(os.path.join(folder, ADDED_TOKENS), encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
+        self._encode = encoding.encode_ordinary
+        self._encode_added = partial(encoding.encode, allowed_special="all", disallowed_special=())
+        self._added = [token.encode() for token in added]
         self._cache: dict[int, list[int]] = {}
 
     def encode(self, piece: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -39,7 +49,8 @@ class WordTokenizer:
         white = np.ones(len(data) + 2, bool)
         white[1:-1] = WHITE[data]
         cut = white[1:-1] & ~white[:-2] & ~white[2:]
-        for found in _OTHER_SPACE.finditer(data.tobytes()):
+        text_bytes = data.tobytes()
+        for found in _OTHER_SPACE.finditer(text_bytes):
             text = np.searchsorted(offsets, found.start(), "right") - 1
             cut[offsets[text]:offsets[text + 1]] = False
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
@@ -50,7 +61,9 @@ class WordTokenizer:
         hashes, where, back = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self._cache) > CACHED_WORDS:
             self._cache.clear()
-        cache, encode, words = self._cache, self._encode, []
+        # Looking for added tokens takes longer, so it is only done where there are some.
+        encode = self._encode_added if any(token in text_bytes for token in self._added) else self._encode
+        cache, words = self._cache, []
         for code, a, b in zip(hashes.tolist(), starts[where].tolist(), ends[where].tolist()):
             ids = cache.get(code)
             if ids is None:

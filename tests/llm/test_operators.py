@@ -100,6 +100,18 @@ def test_packing_gives_every_token_once(docs):
         assert window["length"].sum() == window["window_tokens"].iloc[0] <= 2048
 
 
+def test_packing_keeps_added_tokens(spark):
+    # Made-up texts that hold the vocabulary's end-of-text mark.
+    texts = ["end <|endoftext|> next", "a  <|endoftext|>  b<|endoftext|><|endoftext|>\n", "x\u00a0<|endoftext|> it's", "<|endoftext"]
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    want = {k: tokenizer.encode(text, add_special_tokens=False).ids + [1] for k, text in enumerate(texts)}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = packing.pack(rows, folder, with_ids=True).toPandas()
+    assert {k: np.concatenate([np.frombuffer(x, "<u4") for x in p.sort_values("start")["ids"]]).tolist()
+            for k, p in pieces.groupby("doc_id")} == want
+
+
 def test_model_scores_follow_the_counts(docs):
     held = F.col("doc_id") % 5 == 1
     got = language_model.score(docs.dropDuplicates(["doc_id"]), held).collect()
