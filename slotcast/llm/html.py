@@ -31,7 +31,11 @@ _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+)/?>|<[!?][^>]*>|<[/a-zA-Z][^<>]*\Z""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
-RAW = frozenset(("script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "select", "button", "math", "object"))
+#: Elements that hold no tags, only text that isn't shown as part of the page.
+RAW = frozenset(("script", "style", "textarea", "title", "iframe"))
+#: Elements whose words don't count. One that is never closed hides nothing, since its end is unknown.
+HIDDEN = frozenset(("noscript", "template", "svg", "select", "button", "math", "object"))
+SELF_CLOSING = frozenset(("svg", "math"))
 INLINE = frozenset(("a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd",
                     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"))
 SPACING = frozenset(("br", "td", "th", "img"))
@@ -54,6 +58,7 @@ def read_runs(html: str) -> list[Run]:
     """The text runs of a page in order; blocks are numbered, and a space stands for a line break or table cell."""
     runs: list[Run] = []
     open_tags: list[tuple[str, tuple[str, ...], bool]] = []
+    hidden: list[tuple[int, int, list[str]]] = []  # depth, runs and tags at the start of each open hidden element
     tags: list[str] = []
     block, at, end = 0, 0, len(html)
 
@@ -83,12 +88,22 @@ def read_runs(html: str) -> list[Run]:
             for k in range(len(open_tags) - 1, -1, -1):
                 if open_tags[k][0] == name:
                     del open_tags[k:]
+                    while hidden and hidden[-1][0] >= k:
+                        depth, first, before = hidden.pop()
+                        if depth == k:
+                            del runs[first:]
+                            tags = before
                     break
                 if open_tags[k][0] in CONTAINERS and name not in CONTAINERS:
                     break
         elif name in RAW:
             close = re.compile(rf"</{name}\s*>", re.I).search(html, at)
             at = close.end() if close else end
+        elif name in HIDDEN:
+            if not (name in SELF_CLOSING and found[0].endswith("/>")):
+                hidden.append((len(open_tags), len(runs), list(tags)))
+                around = open_tags[-1] if open_tags else ("", (), False)
+                open_tags.append((name, *around[1:]))
         elif name not in VOID:
             if name in ("p", "li") and open_tags and open_tags[-1][0] == name:
                 open_tags.pop()

@@ -163,6 +163,21 @@ def test_main_text_of_odd_pages(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in got)
 
 
+def test_main_text_after_hidden_elements():
+    # Made-up pages: icons and buttons before the text, some of them never closed.
+    text = "<article><p>The old harbour town woke slowly today.</p></article>"
+    hidden = ["<svg class='icon'/>", "<svg><path d='M0 0'/><title>Menu</title></svg>", "<button class='nav menu'>", "<button>Open the menu now</button>",
+              "<object><p>Please get a newer player</p></object>", "<noscript>", "<select><option>One<option>Two</select>"]
+    for before in hidden:
+        for after in ("", "<footer><svg><g></g></svg><button>Up</button></footer>"):
+            found = html.main_text(f"<body><div>{before}</div>{text}{after}", html.learn_weights())
+            assert found == "The old harbour town woke slowly today.", before
+            found = html.main_text(f"<body>{before}{text}{after}", html.learn_weights())
+            assert found.endswith("The old harbour town woke slowly today."), before
+    inside = "<article><p>The old harbour <button>Copy this</button> town woke slowly today.</p></article>"
+    assert "Copy" not in html.main_text(inside, html.learn_weights())
+
+
 def test_url_rules_and_classifier(spark):
     cases = {  # made-up addresses
         "http://WWW.Example.com/en/1?x": ("example.com/en/", "www.example.com", "allow"), "https://a.net/fr/": ("net/fr/", "a.net", "block"),
