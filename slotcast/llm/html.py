@@ -148,7 +148,7 @@ def learn_weights(pages: tuple[str, ...] = LABELLED_PAGES, penalty: float = 0.02
 
 
 def main_text(html: str | None, weights: PageWeights) -> str:
-    """The blocks of the best-scoring stretch, one a line."""
+    """The blocks of the best-scoring stretch, with an empty line between them."""
     known: dict[tuple[str, ...], float] = {}
     best = total = 0.0
     first, chosen = 0, (0, 0)
@@ -170,7 +170,7 @@ def main_text(html: str | None, weights: PageWeights) -> str:
         if total > best:
             best, chosen = total, (first, len(blocks))
     lines = (" ".join(unescape(text).split()) for score, text in blocks[slice(*chosen)] if score > 0)
-    return "\n".join(line for line in lines if line)
+    return "\n\n".join(line for line in lines if line)
 
 
 def extract(pages: DataFrame, keep: list[str], html: str = "html", weights: PageWeights | None = None) -> DataFrame:

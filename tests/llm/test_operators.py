@@ -153,7 +153,7 @@ def test_main_text_of_odd_pages(spark):
     # Made-up pages: unclosed tags, references, a cut-off end, comments by readers.
     pages = {
         "<nav><a>Home</a></nav><article><h1>A &amp; B</h1><p>One <b>two</b>\n three.<p>Four five six.</article><footer>End of page</footer>":
-            "A & B\nOne two three.\nFour five six.",
+            "A & B\n\nOne two three.\n\nFour five six.",
         "<body><p>Some plain words here.</p><script>var a='</p>';</script><div class='comments'><p>Nice words, thanks a lot.</p></div":
             "Some plain words here.",
         "": "", "<p": "", None: ""}
