@@ -8,9 +8,11 @@ words and their total, and the largest entry around a phrase tells whether a lon
 Prefixes grow by a word in every pass over the texts. A phrase can only be frequent if its parts are, so a
 pass counts only what starts and ends with phrases that the pass before found frequent. Those are marked
 in a bitmap of fixed size. The larger the corpus, the more marks are set by chance; they cost time, but
-never change a count, since all counts are of exact words.
+change no count.
 
-A long stripe is dealt over several tasks by its next words, so no common word gathers in one place.
+The stripes of common prefixes are dealt over several tasks by their next words, so no common word gathers
+in one place. Within a task, occurrences are put together by 64-bit hashes: among a million phrases two
+are mistaken for each other once in thirty million times. From there on the words themselves decide.
 
 Null texts are empty, a null language counts as `und`. Repeated rows count each time. Other columns are
 ignored, and an empty table or one without frequent phrases gives an empty result.
@@ -19,6 +21,7 @@ ignored, and an empty table or one without frequent phrases gives an empty resul
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +38,12 @@ TOP = 2000
 COVERED_PERCENT = 100
 UNKNOWN = "und"
 MARKS = 1 << 26
-#: Tasks that share a stripe; the empty prefix has the whole vocabulary in its stripe.
-STRIPE_PARTS = {0: 4096}
-OTHER_PARTS = 64
-SLICE_BYTES = 4 << 20
-HELD_ENTRIES = 1_000_000
-KEYS = ["lang", "prefix", "part", "next"]
+#: Parts of a common prefix's stripe; the empty prefix has the whole vocabulary in its own.
+COMMON_PARTS, EMPTY_PARTS = 64, 4096
+#: A prefix is common if it begins at one of so many words. So there are never more common prefixes than this.
+COMMON_SHARE = 10_000
+HELD_ENTRIES = 400_000
+COLUMNS = ["lang", "prefix", "part", "next", "n", "key", "stripe"]
 
 _NORMAL = np.arange(256, dtype=np.uint8)
 _NORMAL[65:91] += 32
@@ -104,62 +107,77 @@ def hash_name(name: str) -> int:
     return int(span_hashes(data, np.zeros(1, np.int64), np.array([len(data)]))[0])
 
 
-def mark_phrases(phrases: DataFrame, size: int) -> np.ndarray:
-    """A bitmap of fixed size with a mark for every phrase (lang, phrase) of `size` words."""
-    places_in_all = MARKS
+@dataclass(frozen=True)
+class Known:
+    """What a pass knows of the phrases it extends: a bitmap of the frequent ones and the hashes of the common ones."""
+    marks: np.ndarray
+    common: np.ndarray
 
-    def mark(batches):
-        for batch in batches:
-            _, languages = _languages(batch.column(0))
-            for piece in text_slices(batch.column(1)):
-                places = Words(piece, languages).phrases(size)[::size] % np.uint64(places_in_all)
-                word, back = np.unique(places >> np.uint64(6), return_inverse=True)
-                marks = np.zeros(len(word), np.uint64)
-                np.bitwise_or.at(marks, back, np.uint64(1) << (places & np.uint64(63)))
-                yield pa.RecordBatch.from_arrays([pa.array(word.astype(np.int64)), pa.array(marks.view(np.int64))], names=["word", "marks"])
+    def frequent(self, phrases: np.ndarray) -> np.ndarray:
+        place = phrases % np.uint64(64 * len(self.marks))
+        return (self.marks[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
-    found = (phrases.select("lang", "phrase").mapInArrow(mark, "word long, marks long")
-                    .groupBy("word").agg(F.bit_or("marks").alias("marks")).toArrow())
-    bitmap = np.zeros(MARKS // 64, np.uint64)
-    bitmap[np.asarray(found["word"])] = np.asarray(found["marks"]).view(np.uint64)
-    return bitmap
 
-
-def _entries(words: Words, names: pa.Array, size: int, marks: np.ndarray | None) -> pa.Table:
+def know_phrases(phrases: DataFrame, size: int, words: int) -> Known:
+    """Reads phrases (lang, phrase, a) of `size` words from a corpus of so many words."""
+    def hashes(batches):
+        for batch in batches:
+            _, languages = _languages(batch.column(0))
+            found = [Words(piece, languages).phrases(size)[::size] for piece in text_slices(batch.column(1))]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), batch.column(2)], names=["key", "a"])
+
+    found = phrases.select("lang", "phrase", "a").mapInArrow(hashes, "key long, a long")
+    # The lowest bits of the hash are the place in a bitmap whose size is a power of two.
+    place = F.col("key").bitwiseAND(F.lit(MARKS - 1))
+    marked = (found.groupBy(F.shiftright(place, 6).alias("word"))
+                   .agg(F.bit_or(F.expr(f"shiftleft(1L, int(key & {min(MARKS, 64) - 1}))")).alias("marks")).toArrow())
+    marks = np.zeros(max(1, MARKS // 64), np.uint64)
+    marks[np.asarray(marked["word"])] = np.asarray(marked["marks"]).view(np.uint64)
+    common = np.asarray(found.filter(F.col("a") * COMMON_SHARE >= words).toArrow()["key"]).view(np.uint64)
+    return Known(marks, np.sort(common))
+
+
+def _entries(words: Words, names: pa.Array, size: int, known: Known | None) -> pa.Table:
     """Counted stripe entries of prefixes with `size` words; for the empty prefix also the number of words, as the empty word."""
-    if size:
-        n = max(0, len(words.hashes) - size)
-        known = words.phrases(size)[:n + 1] % np.uint64(64 * len(marks))
-        known = (marks[known >> np.uint64(6)] >> (known & np.uint64(63))) & np.uint64(1) == 1
-        first = np.flatnonzero(known[:-1] & known[1:] & (words.piece[:n] == words.piece[size:])) if n else np.zeros(0, np.int64)
-        prefix = cut_strings(words.data, words.starts[first], words.ends[first + size - 1])
-    else:
-        first = np.arange(len(words.hashes))
-        prefix = pa.array([""] * len(first), pa.large_string())
+    n = max(0, len(words.hashes) - size)
+    first = np.arange(n)
+    if size and n:
+        prefixes = words.phrases(size)
+        frequent = known.frequent(prefixes)
+        first = np.flatnonzero(frequent[:-1] & frequent[1:] & (words.piece[:n] == words.piece[size:]))
+    keys, place, counts = np.unique(words.phrases(size + 1)[first], return_index=True, return_counts=True)
+    first = first[place]
     last = first + size
-    part = (words.hashes[last] % np.uint64(STRIPE_PARTS.get(size, OTHER_PARTS))).astype(np.int32)
-    following, own = cut_strings(words.data, words.starts[last], words.ends[last]), names.take(pa.array(words.row[last]))
-    ones = pa.array(np.ones(len(first), np.int64))
-    table = pa.table([own, prefix, pa.array(part), following, ones], [*KEYS, "n"])
-    if not size:
-        every = pa.table([own, prefix, pa.array(np.zeros(len(first), np.int32)), prefix, ones], [*KEYS, "n"])
-        return pa.concat_tables([_added_up(table), _added_up(every)])
-    return _added_up(table)
+    if size and n:
+        stripes = prefixes[first]
+        parts = np.where(np.isin(stripes, known.common), COMMON_PARTS, 1)
+        prefix = cut_strings(words.data, words.starts[first], words.ends[last - 1])
+    else:
+        stripes, parts, prefix = words.language[first], EMPTY_PARTS, pa.array([""] * len(first), pa.large_string())
+    part = (words.hashes[last] % np.asarray(parts).astype(np.uint64)).astype(np.int32)
+    table = pa.table([names.take(pa.array(words.row[first])), prefix, pa.array(part), cut_strings(words.data, words.starts[last], words.ends[last]),
+                      pa.array(counts), pa.array(keys), pa.array(mix(stripes + part.astype(np.uint64)))], COLUMNS)
+    if size:
+        return table
+    languages, place, counts = np.unique(words.language, return_index=True, return_counts=True)
+    none = pa.array([""] * len(place), pa.large_string())
+    return pa.concat_tables([table, pa.table(
+        [names.take(pa.array(words.row[place])), none, pa.array(np.zeros(len(place), np.int32)), none, pa.array(counts),
+         pa.array(languages), pa.array(mix(languages))], COLUMNS)])
 
 
 def _added_up(table: pa.Table) -> pa.Table:
-    return table.group_by(KEYS, use_threads=False).aggregate([("n", "sum")]).rename_columns([*KEYS, "n"])
+    _, place, back = np.unique(np.asarray(table["key"]), return_index=True, return_inverse=True)
+    counts = np.bincount(back, np.asarray(table["n"]), len(place)).astype(np.int64)
+    return table.take(pa.array(place)).set_column(COLUMNS.index("n"), "n", pa.array(counts))
 
 
 def _as_stripes(table: pa.Table) -> pa.RecordBatch:
     """One row for each prefix and part, with its next words and their counts."""
-    table = table.combine_chunks()
-    codes = [np.asarray(table[key].combine_chunks().dictionary_encode().indices) for key in ("lang", "prefix")]
-    codes.append(np.asarray(table["part"]))
-    order = np.lexsort(codes)
-    new = np.ones(len(order), bool)
-    new[1:] = np.any([code[order][1:] != code[order][:-1] for code in codes], axis=0)
-    firsts = np.flatnonzero(new)
+    stripes = np.asarray(table["stripe"])
+    order = np.argsort(stripes, kind="stable")
+    firsts = np.flatnonzero(np.diff(stripes[order], prepend=~stripes[order[:1]]))
     rows, heads = table.take(pa.array(order)), table.take(pa.array(order[firsts]))
     ends = pa.array(np.append(firsts, len(order)).astype(np.int32))
     flat = lambda column, kind: column.combine_chunks().cast(kind)
@@ -169,16 +187,16 @@ def _as_stripes(table: pa.Table) -> pa.RecordBatch:
         names=["lang", "prefix", "part", "nexts", "counts"])
 
 
-def count_stripes(texts: DataFrame, size: int, min_count: int, marks: np.ndarray | None) -> DataFrame:
+def count_stripes(texts: DataFrame, size: int, min_count: int, known: Known | None) -> DataFrame:
     """Frequent entries of the stripes with prefixes of `size` words: lang, prefix, next, a."""
-    slice_bytes, held_entries = SLICE_BYTES, HELD_ENTRIES
+    held_entries = HELD_ENTRIES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
         for batch in batches:
             names, languages = _languages(batch.column(0))
-            for piece in text_slices(batch.column(1), slice_bytes):
-                held.append(_entries(Words(piece, languages), names, size, marks))
+            for piece in text_slices(batch.column(1)):
+                held.append(_entries(Words(piece, languages), names, size, known))
                 if sum(map(len, held)) > held_entries:
                     held = [_added_up(pa.concat_tables(held))]
                     if len(held[0]) > held_entries // 2:
@@ -200,9 +218,10 @@ def frequent_phrases(docs: DataFrame, tables: StepTables, lang: str, text: str,
     The empty phrase has the number of all words of its language.
     """
     texts = docs.select(F.col(f"`{lang}`").cast("string").alias("lang"), F.col(f"`{text}`").cast("string").alias("text"))
-    found = marks = None
+    found = known = None
+    total = 0
     for size in range(max_words):
-        new = count_stripes(texts, size, min_count, marks).select(
+        new = count_stripes(texts, size, min_count, known).select(
             "lang", F.when(F.col("next") == "", 0).otherwise(size + 1).alias("words"), "prefix",
             F.concat_ws(" ", F.expr("nullif(prefix, '')"), "next").alias("phrase"), "a")
         new = tables.store(new)
@@ -211,7 +230,8 @@ def frequent_phrases(docs: DataFrame, tables: StepTables, lang: str, text: str,
             longest = new.filter(F.col("words") == size + 1)
             if longest.isEmpty():
                 break
-            marks = mark_phrases(longest, size + 1)
+            total = total or new.filter("words = 0").agg(F.sum("a")).first()[0]
+            known = know_phrases(longest, size + 1, total)
     return found
 
 

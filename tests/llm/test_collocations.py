@@ -54,7 +54,6 @@ def rows():
 
 @pytest.mark.parametrize("settings", [dict(min_count=5), dict(min_count=3, max_words=3, top=7), dict(min_count=6, covered_percent=60)])
 def test_phrases_equal_plain_counts(spark, rows, settings, monkeypatch):
-    monkeypatch.setattr(collocations, "SLICE_BYTES", 500)
     monkeypatch.setattr(collocations, "HELD_ENTRIES", 200)
     docs = spark.createDataFrame([(lang, text, "p", 1, 2) for lang, text in rows], "lang string, text string, phrase string, a int, prefix int")
     got = collocations.mine(docs, **settings).select(*ORDER).collect()
