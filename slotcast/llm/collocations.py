@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -174,17 +175,18 @@ def _added_up(table: pa.Table) -> pa.Table:
 
 
 def _as_stripes(table: pa.Table) -> pa.RecordBatch:
-    """One row for each prefix and part, with its next words and their counts."""
+    """One row for each prefix and part, with its next words as `word` or `word,count`; no word holds a blank or comma."""
     stripes = np.asarray(table["stripe"])
     order = np.argsort(stripes, kind="stable")
     firsts = np.flatnonzero(np.diff(stripes[order], prepend=~stripes[order[:1]]))
-    rows, heads = table.take(pa.array(order)), table.take(pa.array(order[firsts]))
-    ends = pa.array(np.append(firsts, len(order)).astype(np.int32))
-    flat = lambda column, kind: column.combine_chunks().cast(kind)
-    return pa.RecordBatch.from_arrays(
-        [flat(heads["lang"], pa.string()), flat(heads["prefix"], pa.string()), flat(heads["part"], pa.int32()),
-         pa.ListArray.from_arrays(ends, flat(rows["next"], pa.string())), pa.ListArray.from_arrays(ends, flat(rows["n"], pa.int64()))],
-        names=["lang", "prefix", "part", "nexts", "counts"])
+    rows, heads = table.take(pa.array(order)), table.take(pa.array(order[firsts])).combine_chunks()
+    words, counts = rows["next"].combine_chunks(), rows["n"].combine_chunks()
+    entries = pc.if_else(
+        pc.greater(counts, 1), pc.binary_join_element_wise(words, counts.cast(pa.large_string()), pa.scalar(",", pa.large_string())), words)
+    ends = pa.array(np.append(firsts, len(order)))
+    stripe = pc.binary_join(pa.LargeListArray.from_arrays(ends, entries), pa.scalar(" ", pa.large_string()))
+    return pa.RecordBatch.from_arrays([heads["lang"].combine_chunks().cast(pa.string()), heads["prefix"].combine_chunks().cast(pa.string()),
+                                       heads["part"].combine_chunks(), stripe.cast(pa.string())], names=["lang", "prefix", "part", "stripe"])
 
 
 def count_stripes(texts: DataFrame, size: int, min_count: int, known: Known | None) -> DataFrame:
@@ -204,12 +206,12 @@ def count_stripes(texts: DataFrame, size: int, min_count: int, known: Known | No
         if held:
             yield _as_stripes(_added_up(pa.concat_tables(held)))
 
-    stripes = texts.mapInArrow(count, "lang string, prefix string, part int, nexts array<string>, counts array<long>")
+    stripes = texts.mapInArrow(count, "lang string, prefix string, part int, stripe string")
     # Adding up needs no second shuffle, since equal prefixes and parts are in one place by then.
-    entries = stripes.repartition("lang", "prefix", "part").select(
-        "lang", "prefix", "part", F.explode(F.arrays_zip("nexts", "counts")).alias("entry"))
-    return (entries.groupBy("lang", "prefix", "part", F.col("entry.nexts").alias("next")).agg(F.sum("entry.counts").alias("a"))
-                   .filter(F.col("a") >= min_count).drop("part"))
+    entries = stripes.repartition("lang", "prefix", "part").select("lang", "prefix", "part", F.explode(F.split("stripe", " ")).alias("entry"))
+    count_of = F.when(F.instr("entry", ",") == 0, 1).otherwise(F.substring_index("entry", ",", -1).cast("long"))
+    return (entries.select("lang", "prefix", "part", F.substring_index("entry", ",", 1).alias("next"), count_of.alias("n"))
+                   .groupBy("lang", "prefix", "part", "next").agg(F.sum("n").alias("a")).filter(F.col("a") >= min_count).drop("part"))
 
 
 def frequent_phrases(docs: DataFrame, tables: StepTables, lang: str, text: str, max_words: int, min_count: int) -> DataFrame:
@@ -243,10 +245,11 @@ def _weakest_cuts(phrases: DataFrame) -> DataFrame:
                    .select("lang", "phrase", "a", "words", "all", F.explode(F.expr("sequence(1, words - 1)")).alias("k"))
                    .select("lang", "phrase", "a", "k", parts(F.lit(1), F.col("k")).alias("first"),
                            parts(F.col("k") + 1, F.col("words") - F.col("k")).alias("rest")))
-    total = phrases.filter("words = 0").select("lang", F.col("a").alias("n"))
+    # One language may have most phrases, so they look up its total in several parts.
+    total = phrases.filter("words = 0").select("lang", F.col("a").alias("n"), F.explode(F.sequence(F.lit(0), F.lit(COMMON_PARTS - 1))).alias("part"))
     scored = (cuts.join(counts.select("lang", F.col("phrase").alias("first"), F.col("a").alias("l")), ["lang", "first"])
                   .join(counts.select("lang", F.col("phrase").alias("rest"), F.col("a").alias("r")), ["lang", "rest"])
-                  .join(total, "lang")
+                  .withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(COMMON_PARTS)).cast("int")).join(total, ["lang", "part"])
                   # Decimals of up to 38 digits hold these products exactly.
                   .withColumn("score", F.expr("(CAST(1000 AS DECIMAL(4)) * (CAST(a AS DECIMAL(16)) * CAST(n AS DECIMAL(16))))"
                                               " div (CAST(l AS DECIMAL(18)) * CAST(r AS DECIMAL(18)))")))
