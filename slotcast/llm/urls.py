@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.session import table_path
+from slotcast.session import scratch_dir, table_path
 
 ALLOW, BLOCK = "allow", "block"
 #: (host, path, verdict)
@@ -27,30 +27,33 @@ RULES = (
     ("net", "/es/", BLOCK),
     ("net", "/fr/", BLOCK),
 )
-#: Host words of sites that a text corpus does without, and of ordinary ones. Each is combined
-#: with every beginning and ending below, so that those themselves say nothing about a site.
+#: Words in the names of sites that a text corpus does without.
 UNWANTED = (
-    "adult", "adult-x", "ads", "ads-track", "ad-server", "banner-ads", "bet", "best-bets", "free-bets", "betting",
-    "bingo-win", "casino", "casino-win", "cheap-meds", "cheap-pills", "clickbait", "crack-keygen", "escort",
-    "free-porn", "gambling", "jackpot", "link-farm", "lottery-win", "malware", "online-casino", "payday-loans",
-    "phishing", "pills", "poker", "popup-ads", "porn", "replica-watches", "sex-cams", "slots", "spam", "spam-farm",
-    "spyware", "track-clicks", "viagra", "warez", "xxx", "xxx-video")
+    "adult", "adserver", "ads", "advert", "babes", "bets", "betting", "bingo", "blackjack", "botnet", "camgirls", "casino", "cialis", "clickbait",
+    "counterfeit", "crack", "dating", "doorway", "erotic", "escort", "fetish", "fakes", "gambling", "hentai", "hookup", "jackpot", "keygen",
+    "linkfarm", "loans", "lottery", "malware", "meds", "nude", "payday", "phishing", "pills", "poker", "popups", "porn", "replica", "ringtones",
+    "roulette", "scam", "sex", "slots", "spam", "spyware", "strip", "tracker", "tracking", "trojan", "viagra", "warez", "webcam", "xxx")
+#: Words in the names of ordinary sites, in several languages.
 ORDINARY = (
-    "academy", "anderson", "archive", "astronomy", "bakery", "better-homes", "bicycle", "books", "brother",
-    "chemistry", "city-council", "cooking", "culture", "doctors", "earth", "education", "engineering", "family",
-    "farm-life", "forum", "gardening", "health", "history", "hospital", "housing", "journal", "library", "mathematics",
-    "mountain", "museum", "music", "nation", "nature", "northern", "other", "parents", "photography",
-    "physics", "poetry", "reading", "recipes", "research", "river", "school", "science", "station", "theatre",
-    "thermal", "thing", "travel", "university", "weather", "wiki", "winter", "wonder", "writers")
-#: The most common letter pairs of English. Three in a row stand for sites with coined names, which are ordinary too.
-LETTER_PAIRS = ("th", "he", "in", "er", "an", "re", "on", "at", "en", "nd", "ti", "es", "or", "te", "of", "ed", "is", "it",
-                "al", "ar", "st", "to", "nt", "ng")
+    "academy", "actualite", "amigos", "archive", "arte", "astronomy", "auto", "bakery", "bank", "bauer", "berlin", "bibliothek", "bicycle",
+    "biblioteca", "bois", "books", "bridge", "brother", "bureau", "cafe", "camino", "ciencia", "cinema", "city", "cocina", "college", "concert",
+    "cooking", "cuisine", "culture", "deporte", "design", "doctors", "ecole", "education", "energie", "engineering", "ensemble", "erde", "escuela",
+    "family", "fenster", "ferme", "filmothek", "fleur", "forum", "freiheit", "garden", "garten", "gazette", "geschichte", "gesundheit", "gobierno",
+    "handwerk", "harbour", "health", "histoire", "historia", "hospital", "hotel", "housing", "jardin", "journal", "jugend", "kirche", "kitchen",
+    "kultur", "laboratorio", "language", "law", "library", "lumiere", "maison", "market", "mathematics", "medicina", "montagne", "mountain", "museum",
+    "music", "nachrichten", "nature", "news", "northern", "noticias", "orchestra", "other", "parents", "peinture", "philosophie", "photography",
+    "physics", "pintura", "poetry", "politik", "press", "radio", "reading", "recipes", "region", "reisen", "research", "restaurant", "revista", "river",
+    "sante", "school", "schule", "science", "software", "sport", "stadt", "station", "students", "table", "technik", "theatre", "theology", "things",
+    "thought", "tierra", "trains", "travel", "union", "universidad", "university", "verein", "viaje", "village", "ville", "vino", "wasser", "weather",
+    "wetter", "whisper", "wiki", "winter", "wissen", "wonder", "writers", "zeitung")
+#: Words that go with names of both kinds, before or after them, so that they say nothing about a site.
+NEUTRAL = ("", "best-", "-world", "free-", "-online", "my", "-club", "cheap-", "-shop", "the-", "-win", "top", "-farm", "-24", "new-", "-x", "-hub", "super")
 BEGINNINGS = ("", "www.", "m.", "blog.", "shop.", "news.")
 ENDINGS = (".example.com/en/12", ".example.org/de/7.html", ".example.net/fr/381/", ".example.org/es/45",
            ".example.com/news/2020/", ".example.net/")
-BINS = 1 << 14
-#: Sites are blocked only when the classifier is this sure, since an unknown name proves nothing.
-BLOCK_FROM = 0.9
+BINS = 1 << 18
+#: Sites are blocked when the classifier is this sure.
+BLOCK_FROM = 0.5
 SIZES = (3, 4, 5)
 
 
@@ -88,24 +91,27 @@ def _features(urls: DataFrame) -> DataFrame:
     return tf.transform(urls.withColumn("_runs", character_runs(F.col("host"), F.col("path"))))
 
 
-def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The labelled table: url and label, 1 for unwanted."""
-    def hosts(names: tuple[str, ...], label: int) -> DataFrame:
-        return spark.range(1).select(F.explode(F.array(*map(F.lit, names))).alias("name"), F.lit(float(label)).alias("label"))
+def labelled_urls(spark: SparkSession, unwanted: tuple[str, ...] = UNWANTED, ordinary: tuple[str, ...] = ORDINARY) -> DataFrame:
+    """The labelled table: word, url and label, 1 for unwanted; a few addresses for each word."""
+    def words(names: tuple[str, ...], label: float) -> DataFrame:
+        return spark.range(1).select(F.posexplode(F.array(*map(F.lit, names))).alias("n", "word"), F.lit(label).alias("label"))
 
-    places = range(len(LETTER_PAIRS))
-    coined = [f"https://{BEGINNINGS[(i + j) % 6]}{LETTER_PAIRS[i]}{LETTER_PAIRS[j]}{LETTER_PAIRS[(i * j) % len(places)]}{ENDINGS[j % 6]}"
-              for i in places for j in places]
-    urls = [F.concat(F.lit("https://" + beginning), "name", F.lit(ending)) for beginning in BEGINNINGS for ending in ENDINGS]
-    named = hosts(UNWANTED, 1).union(hosts(ORDINARY, 0)).select(F.explode(F.array(*urls)).alias("url"), "label")
-    return named.union(hosts(tuple(coined), 0))
+    pick = lambda values, at: F.element_at(F.array(*map(F.lit, values)), (at % len(values) + 1).cast("int"))
+    sites = words(unwanted, 1.0).union(words(ordinary, 0.0)).select("*", F.posexplode(F.array(*map(F.lit, NEUTRAL))).alias("k", "other"))
+    name = F.when(F.col("other").startswith("-"), F.concat("word", "other")).otherwise(F.concat("other", "word"))
+    url = F.concat(F.lit("https://"), pick(BEGINNINGS, F.col("k")), name, pick(ENDINGS, F.col("k") + F.col("n")))
+    return sites.select("word", url.alias("url"), "label")
 
 
 def train(labelled: DataFrame, regularisation: float = 0.002) -> LogisticRegressionModel:
     """Fits the classifier on a table of url and label."""
     parts = labelled.select("label", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    return LogisticRegression(featuresCol="_features", labelCol="label", regParam=regularisation, maxIter=60).fit(
-        _features(parts).select("label", "_features").coalesce(1).cache())
+    model = LogisticRegression(featuresCol="_features", labelCol="label", regParam=regularisation, maxIter=60).fit(
+        _features(parts).select("label", "_features").coalesce(1))
+    # A fitted model carries its training summary, and with it the session, which can't be sent to tasks. A loaded one doesn't.
+    folder = scratch_dir(labelled.sparkSession, "url-model")
+    model.save(folder)
+    return LogisticRegressionModel.load(folder)
 
 
 def judge(urls: DataFrame, model: LogisticRegressionModel, keep: list[str], url: str = "url") -> DataFrame:

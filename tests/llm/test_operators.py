@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -185,11 +186,23 @@ def test_url_rules_and_classifier(spark):
         "https://online-casino.example.org/en/5": (None, "online-casino.example.org", "block"), "no address": (None, "", "allow"),
         "https://museum.example.org/en/5": (None, "museum.example.org", "allow"), None: (None, "", "allow")}
     cases["http://WWW.Example.com/en/1?x"] = ("www.example.com/en/", "www.example.com", "allow")
+    # Any observed query stays in the session, which then can't be sent to tasks.
+    spark.range(3).observe(Observation(), F.count("*").alias("n")).collect()
     model = urls.train(urls.labelled_urls(spark))
     got = urls.judge(spark.createDataFrame([(u,) for u in cases], "url string"), model, ["url"]).collect()
     assert {r["url"]: (r["rule"], r["host"], r["verdict"]) for r in got} == cases
 
 
+def test_urls_of_unseen_sites(spark, monkeypatch):
+    model = urls.train(urls.labelled_urls(spark))
+    # Made-up sites: known words next to words that the classifier has not seen.
+    monkeypatch.setattr(urls, "NEUTRAL", ("bridge-", "-palace", "royal", "-direct", "-planet", "grand-", "-review", "la-", "-network"))
+    blocked = urls.judge(urls.labelled_urls(spark), model, ["label"]).groupBy("label").agg(
+        F.avg((F.col("unwanted") >= urls.BLOCK_FROM).cast("int")).alias("share")).collect()
+    shares = {r["label"]: r["share"] for r in blocked}
+    assert shares[0.0] < 0.01 and shares[1.0] > 0.5
+
+
 def test_shares_go_to_siblings_first():
     leaves = [(("a", "x"), 10), (("a", "y"), 1000), (("b", "x"), 1000)]
     budgets = mixing.leaf_budgets(leaves, {"top": {"a": 0.5, "b": 0.5}, "leaf": {"x": 0.5, "y": 0.5}}, ("top", "leaf"), 400, 2)
