@@ -14,12 +14,15 @@ has one token. Rows with the same identifier are taken one by one. An empty tabl
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotcast.session import cut_lineage, table_path
+from slotcast.llm.tables import store_table
+from slotcast.llm.tokens import token_count
+from slotcast.session import cut_lineage, scratch_dir, table_path
 
 SLICES = 4096
 MAX_EPOCHS = 4
@@ -88,22 +91,26 @@ def leaf_budgets(leaves: list[tuple[tuple[str, ...], int]], weights: dict[str, d
 
 
 def text_tokens(text: Column) -> Column:
-    """A token count that needs no tokenizer: one for every four bytes, and the end token."""
+    """An estimate that needs no tokenizer: one token for every four bytes, and the end token."""
     return F.floor(F.coalesce(F.octet_length(text.cast("string")), F.lit(0)) / 4) + 1
 
 
 def mix(docs: DataFrame, labels: dict[str, Column], weights: dict[str, dict[str, float]] = WEIGHTS, id_column: str = "doc_id",
-        text: str = "text", total_tokens: int | None = None, max_epochs: int = MAX_EPOCHS, seed: int = 1) -> DataFrame:
+        text: str = "text", tokens: Column | None = None, total_tokens: int | None = None, max_epochs: int = MAX_EPOCHS, seed: int = 1) -> DataFrame:
     """The chosen rows as struct `row`, once for each epoch that takes them, with labels, tokens and epoch.
 
-    `labels` gives a column for each level of the tree, from the top. Without total_tokens the budget
-    is as many tokens as the table has. The table of leaves (labels, not documents) is handled by the
+    `labels` gives a column for each level of the tree, from the top. `tokens` counts a row's tokens; without it
+    they are estimated from the text's bytes. Without total_tokens the budget is as many tokens as the table has. The table of leaves (labels, not documents) is handled by the
     Spark driver.
     """
     levels = tuple(labels)
     marked = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), text_tokens(F.col(f"`{text}`")).alias("tokens"),
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        (text_tokens(F.col(f"`{text}`")) if tokens is None else tokens).alias("tokens"),
         *[F.coalesce(column.cast("string"), F.lit(UNKNOWN)).alias(level) for level, column in labels.items()])
+    if tokens is not None:
+        # Counting takes time, and the counts are needed several times.
+        marked = store_table(marked, scratch_dir(docs.sparkSession, "mixing"))
     sums = marked.groupBy(*levels).agg(F.sum("tokens").alias("tokens")).collect()
     leaves = [(tuple(r[level] for level in levels), r["tokens"]) for r in sums]
     total = total_tokens if total_tokens is not None else sum(tokens for _, tokens in leaves)
@@ -139,5 +146,6 @@ def document_labels() -> dict[str, Column]:
 
 def run_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """Chooses documents by the target weights: doc_id, labels, tokens and the epoch that takes it."""
-    docs = spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text", "lang", "source")
-    return mix(docs, document_labels()).select(F.col("row.doc_id"), *LEVELS, "tokens", "epoch")
+    docs = spark.read.parquet(table_path(folder, "documents"))
+    docs = docs.select("doc_id", "lang", "source", token_count(F.col("text"), os.environ["TOKENIZER_DIR"]).alias("n_tokens"))
+    return mix(docs, document_labels(), tokens=F.col("n_tokens")).select(F.col("row.doc_id"), *LEVELS, "tokens", "epoch")

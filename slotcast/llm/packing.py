@@ -39,7 +39,10 @@ COLUMNS = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_i
 
 
 class Packer:
-    """Packs the documents of one partition; a rest is (length, arrival number, start, document)."""
+    """Packs the documents of one partition.
+
+    A rest is (length, arrival number, start, document); a document is (identifier, ids, place of its first id, number of ids).
+    """
 
     def __init__(self, partition: int, windows: tuple[int, ...] = WINDOWS, step_tokens: int = STEP_TOKENS):
         self.windows = sorted(windows)
@@ -54,12 +57,13 @@ class Packer:
     def add(self, doc, ids: np.ndarray) -> None:
         """Emits the document's full windows and keeps the rest."""
         size, start = self.windows[-1], 0
-        document = (doc, ids)
+        document = (doc, ids, 0, len(ids))
         while len(ids) - start >= size:
             self._emit([(size, 0, start, document)], size)
             start += size
         if start < len(ids):
-            self._keep(len(ids) - start, start, document)
+            # A copy, so that the rest doesn't hold on to all ids of a long document.
+            self._keep(len(ids) - start, start, (doc, ids[start:].copy(), start, len(ids)))
             self.buffered += len(ids) - start
         if self.buffered >= BUFFER_TOKENS:
             self.pack()
@@ -118,9 +122,9 @@ class Packer:
             self.step_count += 1
         step[1] += size
         offset = 0
-        for length, _, start, (doc, ids) in pieces:
-            cut = ids[start:start + length].astype("<u4").tobytes()
-            self.rows.append((doc, start, length, zlib.crc32(cut), len(ids), self.base + self.sequences, offset,
+        for length, _, start, (doc, ids, first, doc_tokens) in pieces:
+            cut = ids[start - first:start - first + length].astype("<u4").tobytes()
+            self.rows.append((doc, start, length, zlib.crc32(cut), doc_tokens, self.base + self.sequences, offset,
                               size, self.base + step[0], cut))
             offset += length
         self.sequences += 1

@@ -27,8 +27,14 @@ class StepTables:
         return self
 
     def __exit__(self, *error) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        if self.count:
+            remove_table(self.spark, self.folder)
+
+
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the calling job has written itself."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def store_table(df: DataFrame, path: str) -> DataFrame:
@@ -40,16 +46,31 @@ def store_table(df: DataFrame, path: str) -> DataFrame:
 BITMAP_PLACES = 1 << 24
 
 
-def likely_in(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """The rows of df whose `column` is in the only column of `wanted`, and few others; a join must follow.
+def _marked(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """df with `_hit`: true for rows whose `column` is in the only column of `wanted`, and for few others.
 
-    It spares that join's shuffle most rows it would drop. The hashed values of `wanted` are marked in a
-    bitmap of fixed size (at most 262,144 rows of 64 places), so the broadcast doesn't grow with the data.
+    The hashed values of `wanted` are marked in a bitmap of fixed size (at most 262,144 rows of 64 places), so the
+    broadcast doesn't grow with the data.
     """
     place = lambda name: F.pmod(F.xxhash64(name), F.lit(BITMAP_PLACES))
     marks = (wanted.select(place(wanted.columns[0]).alias("_place"))
                    .groupBy(F.expr("_place div 64").alias("_word"))
                    .agg(F.expr("bit_or(shiftleft(1L, int(_place % 64)))").alias("_marks")))
     placed = df.withColumn("_place", place(column)).withColumn("_word", F.expr("_place div 64"))
-    return (placed.join(F.broadcast(marks), "_word").filter("getbit(_marks, int(_place % 64)) = 1")
-                  .select(*df.columns))
+    hit = F.expr("coalesce(getbit(_marks, int(_place % 64)) = 1, false)")
+    return placed.join(F.broadcast(marks), "_word", "left").select(*df.columns, hit.alias("_hit"))
+
+
+def likely_in(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows of df whose `column` is in the only column of `wanted`, and few others; a join must follow.
+
+    It spares that join's shuffle most rows it would drop.
+    """
+    return _marked(df, column, wanted).filter("_hit").drop("_hit")
+
+
+def drop_matches(df: DataFrame, column: str, gone: DataFrame) -> DataFrame:
+    """The rows of df whose `column` isn't in the only column of `gone`. Rows that surely stay aren't shuffled."""
+    marked = _marked(df, column, gone)
+    doubtful = marked.filter("_hit").join(gone.select(F.col(gone.columns[0]).alias(column)).distinct(), column, "left_anti")
+    return marked.filter("NOT _hit").union(doubtful.select(*marked.columns)).drop("_hit")

@@ -14,13 +14,17 @@ import base64
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from slotcast.llm.textarrays import WHITE, TextSlice, span_hashes
+from slotcast.llm.textarrays import WHITE, TextSlice, span_hashes, text_slices
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -29,6 +33,18 @@ CACHED_WORDS = 200_000
 _OTHER_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80|[\x1c-\x1f]")
 
 
+def token_count(text: Column, folder: str) -> Column:
+    """How many tokens each text has, with its end token; a null text has that one only."""
+    @F.arrow_udf("long")
+    def count(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = WordTokenizer(folder)
+        for column in texts:
+            sizes = [np.diff(tokenizer.encode(piece)[1]) + 1 for piece in text_slices(column)]
+            yield pa.array(np.concatenate(sizes) if sizes else [], pa.int64())
+
+    return count(text.cast("string"))
+
+
 class WordTokenizer:
     """Encodes slices of texts; keeps the ids of up to CACHED_WORDS words between slices."""
 

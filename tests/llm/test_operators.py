@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import re
@@ -81,10 +82,16 @@ def test_exact_copies_and_shared_digests(docs):
         same.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", text or ""), []).append(k)
     want = {k: ks[0] for ks in same.values() for k in ks}
     for digest in (exact.sha256, lambda t: F.substring(exact.sha256(t), 1, 0)):
-        got = exact.find_copies(docs, digest=digest).select("row.doc_id", "keep_id", "kept").collect()
-        assert {r["doc_id"]: r["keep_id"] for r in got} == want
+        got = exact.find_copies(docs, digest=digest).collect()
+        assert {r["id"]: r["keep_id"] for r in got} == want
+        assert all(r["group_size"] == len(same[key]) + (3 in same[key]) for r in got for key in same if r["id"] in same[key])
+        if digest is exact.sha256:
+            texts = {k: key for key, ks in same.items() for k in ks}
+            assert all(bytes(r["digest"]) == hashlib.sha256(texts[r["id"]].encode()).digest() for r in got)
         assert sum(r["kept"] for r in got) == len(same)
-    assert exact.drop_copies(docs).columns == docs.columns
+    kept = exact.drop_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(ks[0] for ks in same.values())
 
 
 def test_packing_gives_every_token_once(docs):
@@ -101,6 +108,14 @@ def test_packing_gives_every_token_once(docs):
         assert window["length"].sum() == window["window_tokens"].iloc[0] <= 2048
 
 
+def test_packing_holds_little_of_long_documents():
+    packer = packing.Packer(0)
+    for k in range(60):
+        packer.add(k, np.arange(200_005, dtype=np.uint32))
+        packer.rows.clear()
+    assert sum(rest[3][1].nbytes for rest in packer.rests) < 60 * 2048 * 4
+
+
 def test_packing_keeps_added_tokens(spark):
     # Made-up texts that hold the vocabulary's end-of-text mark.
     texts = ["end <|endoftext|> next", "a  <|endoftext|>  b<|endoftext|><|endoftext|>\n", "x\u00a0<|endoftext|> it's", "<|endoftext"]
