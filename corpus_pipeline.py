@@ -9,8 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotcast.llm import exact, minhash, mixing, packing, quality
+from slotcast.llm.tables import remove_table
+from slotcast.llm.tokens import token_count
 from slotcast.session import scratch_dir, table_path
 
 
@@ -21,7 +24,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each text."""
-    return exact.drop_copies(docs)
+    return exact.drop_copies(docs, stored=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,12 +34,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Chooses documents so that domains, languages and sources get their target weights."""
-    return mixing.mix(docs, mixing.document_labels()).select("row.*")
+    tokens = token_count(F.col("text"), os.environ["TOKENIZER_DIR"])
+    return mixing.mix(docs, mixing.document_labels(), tokens=tokens).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs the documents' tokens into training windows."""
-    return packing.pack(docs, os.environ["TOKENIZER_DIR"])
+    """Packs the documents' token ids into training windows."""
+    return packing.pack(docs, os.environ["TOKENIZER_DIR"], with_ids=True)
 
 
 STAGES = [
@@ -49,10 +53,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the table of documents in sf_dir."""
+    """Applies all stages to the table of documents in sf_dir; only the last stage's result stays stored."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     folder = scratch_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            remove_table(spark, f"{folder}/{number - 1}")
     return docs
