@@ -8,13 +8,16 @@ driver; rows never leave the executors.
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions import values
+from slotcast.functions.folds import hashed_fold
 from slotcast.operators import folds as fo
 from slotcast.operators import forecasts as fx
+from slotcast.operators import learning as lt
 from slotcast.operators import metrics as mx
 from slotcast.operators import models as md
 from slotcast.operators import panel as pn
@@ -30,14 +33,14 @@ BASELINE_B = md.TreeSettings(max_iter=20, max_depth=4, step_size=0.2, subsamplin
 TAIL_W = md.TreeSettings(max_iter=20, max_depth=5, step_size=0.2, seed=2026)
 TAIL_S = md.TreeSettings(max_iter=20, max_depth=5, step_size=0.2, seed=2026)
 SINGLE = md.TreeSettings(max_iter=20, max_depth=5, step_size=0.2, seed=2026)
+MANY = md.TreeSettings(max_iter=40, max_depth=5, step_size=0.2, seed=2026)
 PROFILE = md.TreeSettings(max_iter=20, max_depth=5, step_size=0.2, seed=2026)
 BASELINE_SWEEP = (0.45, 0.50, 0.55, 0.60, 0.65)
 TAIL_SWEEP = (0.40, 0.45, 0.50, 0.85, 0.90, 0.95)
 PROFILE_SWEEP = (0.10, 0.15, 0.20, 0.25, 0.30)
 
 
-def _tables(spark, base):
-    keep = ("NumberofLanes", "Temperature")
+def _tables(spark, base, keep=("NumberofLanes", "Temperature")):
     return (pn.labelled_readings(readers.read_observations(spark, base), keep),
             pn.test_readings(readers.read_test_rows(spark, base), keep))
 
@@ -46,6 +49,24 @@ def _stats(train, test, fold_seed=2026, fold_col=None):
     return cut_lineage(md.with_fold_stats(md.model_rows(train, test, fold_seed, fold_col=fold_col)))
 
 
+def _learning_table(train, test, fold_columns: DataFrame, encodings: dict, history: bool, out: str) -> lt.LearningTable:
+    """Features of both splits, stored under ``out``; ``fold_columns`` has Index and the fold of each assignment."""
+    names = tuple(c for c in fold_columns.columns if c != "Index")
+    rows = pn.union_splits(train, test).join(fold_columns, "Index", "left")
+    paths = (f"{out}/{step}" for step in ("rows", "features"))
+
+    def store(df: DataFrame) -> DataFrame:
+        path = next(paths)
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    return lt.build(rows, names, encodings, history, store)
+
+
+def _frames(table: lt.LearningTable, fold: str):
+    return lambda holdout: lt.fold_frame(table, fold, holdout)
+
+
 def _report(spark, path: str, **fields) -> None:
     writers.write_text(spark, path, json.dumps(fields, default=float))
 
@@ -72,6 +93,21 @@ def gbt_forecast(spark: SparkSession, base: str, out: str, settings: md.TreeSett
     return md.refit(stats, settings, weight=weight)
 
 
+def tree_count_forecast(spark: SparkSession, base: str, out: str, settings: md.TreeSettings = MANY) -> DataFrame:
+    """Chooses the number of trees on five id-hash folds, refits on all labelled rows and forecasts the test rows.
+
+    Returns the held-out error of every number of trees. ``out`` receives ``forecast``, by the
+    refitted model, and ``report.json``.
+    """
+    train, test = _tables(spark, base)
+    stats = _stats(train, test)
+    scores = md.choose_tree_count(md.fold_frames(stats), md.feature_columns(), settings)
+    n_trees, rmse, r2, _ = next(row for row in scores if row[3])
+    _report(spark, f"{out}/report.json", n_trees=n_trees, oof_rmse=rmse, oof_r2=r2, baseline_r2=md.loo_baseline_r2(train))
+    md.refit(stats, replace(settings, max_iter=n_trees)).write.mode("overwrite").parquet(f"{out}/forecast")
+    return spark.createDataFrame(scores, "n_trees int, rmse double, r2 double, chosen boolean")
+
+
 def oof_forecast(spark: SparkSession, base: str, settings: md.TreeSettings = SINGLE) -> DataFrame:
     """Out-of-fold forecast of every labelled row: (Index, fold, demand)."""
     train, test = _tables(spark, base)
@@ -121,11 +157,11 @@ def _boosted(cands: DataFrame, names: list[str]) -> DataFrame:
 
 def baseline_forecast(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Two cross-validated ensembles, their even blend, anchor sweep and tail boosts."""
-    train, test = _tables(spark, base)
-    stats_a = _stats(train, test, fold_seed=BASELINE_A.seed)
-    stats_b = _stats(train, test, fold_seed=BASELINE_B.seed)
-    oof_a, tst_a = md.cross_validate(stats_a, BASELINE_A)
-    oof_b, tst_b = md.cross_validate(stats_b, BASELINE_B)
+    train, test = _tables(spark, base, pn.ATTRIBUTES)
+    folds = train.select("Index", *[hashed_fold("Index", s.seed).alias(name) for name, s in (("fold_a", BASELINE_A), ("fold_b", BASELINE_B))])
+    table = _learning_table(train, test, folds, lt.BASELINE_ENCODINGS, False, f"{out}/table")
+    oof_a, tst_a = md.cross_validate_frames(_frames(table, "fold_a"), table.features, BASELINE_A)
+    oof_b, tst_b = md.cross_validate_frames(_frames(table, "fold_b"), table.features, BASELINE_B)
     oof_a, oof_b = cut_lineage(oof_a), cut_lineage(oof_b)
     validation_table(oof_a).withColumn("model", F.lit("a")).unionByName(
         validation_table(oof_b).withColumn("model", F.lit("b"))).write.mode("overwrite").parquet(f"{out}/folds")
@@ -147,11 +183,12 @@ def baseline_forecast(spark: SparkSession, base: str, out: str) -> DataFrame:
 
 def tail_forecast(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Tail-weighted and asymmetric ensembles on stratified folds, stretch and sweeps."""
-    train, test = _tables(spark, base)
-    strat = fo.stratified_folds(train).select("Index", "fold")
-    stats = _stats(train, test, fold_col=strat)
-    oof_w, tst_w = md.cross_validate(stats, TAIL_W, weight=values.tail_weight(F.col("demand")))
-    oof_s, tst_s = md.cross_validate(stats, TAIL_S, fit_hook=md.asymmetric_fit)
+    train, test = _tables(spark, base, pn.ATTRIBUTES)
+    strat = fo.stratified_folds(train).select("Index", F.col("fold").alias("strat_fold"))
+    table = _learning_table(train, test, strat, lt.TAIL_ENCODINGS, True, f"{out}/table")
+    frames = _frames(table, "strat_fold")
+    oof_w, tst_w = md.cross_validate_frames(frames, table.features, TAIL_W, weight=values.tail_weight(F.col("demand")))
+    oof_s, tst_s = md.cross_validate_frames(frames, table.features, TAIL_S, fit_hook=md.asymmetric_fit)
     oof_w, oof_s = cut_lineage(oof_w), cut_lineage(oof_s)
     validation_table(oof_w).withColumn("model", F.lit("weighted")).unionByName(
         validation_table(oof_s).withColumn("model", F.lit("asymmetric"))).write.mode("overwrite").parquet(f"{out}/folds")
@@ -198,7 +235,7 @@ def profile_forecast(spark: SparkSession, base: str, out: str) -> DataFrame:
     frame = cut_lineage(rows.join(cell_folds, "Index", "left"))
     oof = []
     for f in range(5):
-        s = md.TreeSettings(**{**PROFILE.__dict__, "seed": PROFILE.seed + f})
+        s = replace(PROFILE, seed=PROFILE.seed + f)
         assembler, model = md.fit_gbt(frame.filter((F.col("split") == "train") & (F.col("fold") != f)), feats, s,
                                       label="_resid")
         pred = md.predict(assembler, model, frame.filter(F.col("fold") == f), offset="_base")
@@ -228,8 +265,15 @@ def run_gbt_regression(spark, base):
 
 
 def run_refit_predict(spark, base):
-    """Validation on five folds, then a refit on all labelled rows and the test forecast."""
-    return gbt_forecast(spark, base, scratch_dir(spark, "refit"))
+    """Forecasts of a model refitted on all labelled rows with the number of trees chosen in validation."""
+    out = scratch_dir(spark, "refit")
+    tree_count_forecast(spark, base, out)
+    return spark.read.parquet(f"{out}/forecast")
+
+
+def run_choose_tree_count(spark, base):
+    """Held-out error of every number of trees, and which one the final model gets."""
+    return tree_count_forecast(spark, base, scratch_dir(spark, "tree-count"))
 
 
 def run_oof_predictions(spark, base):
