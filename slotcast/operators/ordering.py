@@ -49,30 +49,68 @@ def with_global_position(df: DataFrame, order: list[Column | str], pos_col: str
                   .drop("_pid", "_local", "_offset"))
 
 
+#: Sketches place a value within one such part of all ranks. So many rows of a range may be listed in the end.
+SKETCH_ACCURACY = 10_000
+LISTED_VALUES = 10_000
+
+
+def values_at(values: DataFrame, ranks: list[int]) -> dict[int, float]:
+    """The values of column ``v`` at some 0-based ranks of its ascending order, without sorting it.
+
+    Every rank lies in an open range of values. A sketch proposes two of them that are close to the
+    rank, and counting tells whether one is the answer or which narrower range holds it. Ranges with
+    few rows are listed in the end. Equal values only ever add to one count.
+    """
+    v, found = F.col("v"), {}
+    spans = {rank: (None, None, 0, values.count()) for rank in ranks}  # bounds, rows up to the first and before the second
+    inside = lambda low, high: (F.lit(True) if low is None else v > low) & (F.lit(True) if high is None else v < high)
+    margin = 2 / SKETCH_ACCURACY
+    while wide := {rank: span for rank, span in spans.items() if span[3] - span[2] > LISTED_VALUES}:
+        ends = values.agg(*[
+            F.percentile_approx(F.when(inside(low, high), v), [min(1.0, max(0.0, (rank - below) / (upto - below) + side)) for side in (-margin, margin)],
+                                SKETCH_ACCURACY) for rank, (low, high, below, upto) in wide.items()]).first()
+        counts = iter(values.agg(*[F.count_if(part) for a, b in ends for part in (v < a, v <= a, v < b, v <= b)]).first())
+        for (rank, (low, high, below, upto)), (a, b) in zip(wide.items(), ends):
+            before_a, with_a, before_b, with_b = (next(counts) for _ in range(4))
+            if before_a <= rank < with_a or before_b <= rank < with_b:
+                found[rank] = a if rank < with_a else b
+                del spans[rank]
+            elif rank < before_a:
+                spans[rank] = (low, a, below, before_a)
+            else:
+                spans[rank] = (a, b, with_a, before_b) if rank < before_b else (b, high, with_b, upto)
+    if spans:
+        wanted = F.lit(False)
+        for low, high, *_ in spans.values():
+            wanted = wanted | inside(low, high)
+        listed = sorted(tuple(r) for r in values.filter(wanted).groupBy("v").count().collect())
+        for rank, (low, high, below, _) in spans.items():
+            for value, count in listed:
+                if (low is None or value > low) and (high is None or value < high):
+                    below += count
+                    if rank < below:
+                        found[rank] = value
+                        break
+    return found
+
+
 def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
     """Linearly interpolated quantiles (position ``q·(n − 1)``) of the non-NULL ``col``.
 
     Agrees with numpy's default and DuckDB's ``quantile_cont``. Only the two order
-    statistics around each position reach the Spark driver, never the column itself.
+    statistics around each position and their close neighbours reach the Spark driver.
     """
-    vals = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
-    positioned = with_global_position(vals, [F.col("v")], "pos")
-    n = positioned.count()
+    vals = cut_lineage(df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull()))
+    n = vals.count()
     if n == 0:
         return [None for _ in probs]
-    wanted = {}
+    wanted = []
     for q in probs:
         h = q * (n - 1)
         lo = int(h // 1)
-        wanted[q] = (h, lo, min(lo + 1, n - 1))
-    needed = sorted({p for _, lo, hi in wanted.values() for p in (lo, hi)})
-    got = {r["pos"]: r["v"] for r in positioned.filter(F.col("pos").isin(needed)).collect()}
-    out = []
-    for q in probs:
-        h, lo, hi = wanted[q]
-        a, b = got[lo], got[hi]
-        out.append(a + (h - lo) * (b - a))
-    return out
+        wanted.append((h, lo, min(lo + 1, n - 1)))
+    got = values_at(vals, sorted({p for _, lo, hi in wanted for p in (lo, hi)}))
+    return [got[lo] + (h - lo) * (got[hi] - got[lo]) for h, lo, hi in wanted]
 
 
 def approx_quantiles(df: DataFrame, col: str, probs: list[float], accuracy: int = 10000) -> list[float | None]:
