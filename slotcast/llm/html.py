@@ -42,6 +42,8 @@ SPACING = frozenset(("br", "td", "th", "img"))
 VOID = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"))
 #: Elements that an unclosed <p> or <li> can't reach across.
 CONTAINERS = frozenset(("article", "aside", "body", "div", "footer", "form", "header", "html", "main", "nav", "section", "table", "ul", "ol"))
+#: What a tag costs that is as common in main text as elsewhere; a word of main text earns about 1.
+TAG_COST = 0.08
 
 
 @dataclass
@@ -143,7 +145,7 @@ def learn_weights(pages: tuple[str, ...] = LABELLED_PAGES, penalty: float = 0.02
         weights += np.linalg.solve((rows.T * (chance * (1 - chance) + 1e-9)) @ rows + ridge, slope)
     inside = Counter(tag for run in runs if run.main for tag in run.tags)
     outside = Counter(tag for run in runs if not run.main for tag in run.tags)
-    costs = {tag: max(0.05, 0.5 + 0.5 * math.log((outside[tag] + 1) / (inside[tag] + 1))) for tag in inside | outside}
+    costs = {tag: TAG_COST * max(0.1, 1 + math.log((outside[tag] + 1) / (inside[tag] + 1))) for tag in inside | outside}
     return PageWeights(dict(zip(names, weights[1:].tolist())), float(weights[0]), costs)
 
 
@@ -160,7 +162,7 @@ def main_text(html: str | None, weights: PageWeights) -> str:
             if word is None:
                 word = known[run.keys] = max(-3.0, min(3.0, weights.word(run.keys)))
             score += word * len(run.text.split())
-            cost += sum(weights.tags.get(tag, 0.5) for tag in run.tags)
+            cost += sum(weights.tags.get(tag, TAG_COST) for tag in run.tags)
             parts.append(run.text)
         total -= cost
         if total <= 0:
@@ -174,7 +176,8 @@ def main_text(html: str | None, weights: PageWeights) -> str:
 
 
 def extract(pages: DataFrame, keep: list[str], html: str = "html", weights: PageWeights | None = None) -> DataFrame:
-    """The kept columns with the page's main text and its length in code points."""
+    """The kept columns with the page's main text and its length in code points; these replace kept columns of their names."""
+    keep = [name for name in keep if name not in ("text", "n_chars")]
     weights = weights or learn_weights()
 
     @F.pandas_udf("string")

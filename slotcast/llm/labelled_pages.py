@@ -51,4 +51,23 @@ LABELLED_PAGES = (
     <p data-main>Nine members were there.</p><p data-main>The <span>budget</span> was passed.</p><ol><li data-main>Buy paint.</li>
     <li data-main>Call the <a href="/r">roofer</a>.</li></ol></div></div><div><ul><li><a href="/1">First page</a></li>
     <li><a href="/2">Second page</a></li></ul></div></body></html>""",
+    """<body><div class="top bar"><a href="/">Start</a><a href="/shop">Shop</a></div><div class="story"><div class="story-headline" data-main>Harvest begins</div>
+    <div data-main>The first apples are ripe.</div><div data-main>Pickers come from all over the valley.</div><div data-main>It is early this year.</div></div>
+    <div class="modal overlay"><p>Accept all cookies to go on reading.</p></div>
+    <div class="recommended teaser"><p>Five cakes that your guests will love.</p></div><div class="signup"><p>Get our letter every week.</p></div></body>""",
+    """<body><nav class="menu"><ul><li><a href="/a">Tools</a></li><li><a href="/b">Wood</a></li><li><a href="/c">Paint</a></li></ul></nav>
+    <article><h1 data-main>What you need</h1><ul><li data-main>A saw</li><li data-main><a href="/nails">Long nails</a></li><li data-main>Glue</li></ul>
+    <p data-main><a href="/guide">The long guide to chairs</a></p><p data-main>Now begin.</p>
+    <div class="popup consent"><p>This site uses cookies.</p></div><div class="related more"><p>How to build a table in a day.</p></div>
+    <p data-main><a href="/photo">Photos of a finished chair</a></p></article><div class="disqus thread"><p>Mine broke after a week.</p></div></body>""",
+    """<body><div class="post"><div class="post-header"><h2 data-main>Soap from ash</h2></div><div class="post-body"><p data-main>Boil the ash in rain water.</p>
+    <ol><li data-main>Sieve it.</li><li data-main>Add fat.</li></ol><p data-main>Stir for an hour.</p></div>
+    <div class="post-footer"><p>Posted by the owner in crafts.</p></div></div>
+    <div class="site-header"><p>Old crafts, new hands.</p></div><div class="widget"><h3>Tags</h3><p>Soap, candles, rope.</p></div></body>""",
+    """<body><header class="page-header"><p>The hill paper, since long ago.</p></header><div class="entry"><h3 data-main>Second day</h3><p data-main>Rain.</p>
+    <p data-main>We stayed in the hut and read.</p><ul><li data-main>Bread</li><li data-main>Cheese</li></ul><p data-main>Then the sun came.</p></div>
+    <div class="gdpr banner"><div>Choose your cookies here.</div></div><div class="responses"><div>What a lovely walk that was.</div></div>
+    <div class="legal"><p>All rights reserved by the paper.</p></div></body>""",
+    """<body><div class="page"><div><p data-main>A well needs care.</p><p data-main>Look at the rope each spring.</p><p data-main>Keep leaves out of it.</p></div>
+    <div class="box"><p data-main>Water that smells is a bad sign.</p><p data-main>Ask someone who knows wells.</p><p data-main>Never climb down alone.</p></div></div></body>""",
 )

@@ -80,12 +80,13 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """Learns from about rows_per_language texts of each language, chosen by a hash of the text.
 
     The bound keeps training cheap: n-gram statistics settle long before. Languages with fewer
-    rows are used whole. The prior comes from the counts of all labelled rows.
+    rows are used whole. The prior comes from the counts of all labelled rows. Without any labelled
+    text the model knows no language but the unknown one.
     """
     rows = labelled.select(F.col(f"`{lang}`").cast("string").alias("lang"), F.col(f"`{text}`").alias("text")).dropna()
     totals = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not totals:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([UNKNOWN], np.zeros((1, BINS + 1), np.float32), np.zeros(1))
     languages = sorted(totals)
     place = {name: k for k, name in enumerate(languages)}
     share = F.create_map(*[F.lit(x) for name in languages for x in (name, min(1.0, rows_per_language / totals[name]))])

@@ -90,6 +90,10 @@ class QualityModel:
         return 1 / (1 + np.exp(np.clip(density[0] - density[1], -700, 700)))
 
 
+#: Scores every text 0.5; for tables from which nothing can be learned.
+UNDECIDED = QualityModel([np.zeros(len(FEATURES))] * 2, [np.eye(len(FEATURES)) * 0] * 2, [0.0, 0.0])
+
+
 def describe(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     """The kept columns with one double column for each of FEATURES."""
     return map_texts(docs, text, keep, lambda piece: list(statistics(piece).T),
@@ -156,10 +160,16 @@ def keep_good(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", tex
 
 
 def run_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores each document's quality, learning from the labels of the three quarters not held out."""
+    """Scores each document's quality, learning from the labels of the three quarters not held out.
+
+    Unless both classes are among these labels, every document scores 0.5.
+    """
     docs = spark.read.parquet(table_path(folder, "documents"))
     described = cut_lineage(describe(docs, ["doc_id"]).withColumn(
         "held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2))
     labels = labelled_quality(spark.read.parquet(table_path(folder, "labels")))
-    model = fit(described.filter(~F.col("held_out")).join(labels, "doc_id"))
+    try:
+        model = fit(described.filter(~F.col("held_out")).join(labels, "doc_id"))
+    except NoClasses:
+        model = UNDECIDED
     return score(described, model, ["doc_id", "held_out"])

@@ -24,6 +24,7 @@ MAX_REPEATED_PERCENT = 50
 MIN_KEPT_PERCENT = 50
 MENU_WORDS = 4
 STOCK_LINE_CHARS = 300
+RESULTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "clean_share", "kept")
 STOCK_PHRASES = (
     r"(?i)cookies?\b.*\b(accept|policy|use)|all rights reserved|privacy policy|terms of (use|service)|"
     r"enable javascript|subscribe (now|to)|sign (in|up)\b|log ?in to|click here|read more|share (this|on)|"
@@ -66,7 +67,11 @@ def line_stays(line: Column) -> Column:
 
 
 def judge(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
-    """The kept columns with the base figures, the clean text's share of characters, and the verdict."""
+    """The kept columns with the base figures, the clean text's share of characters, and the verdict.
+
+    A kept column that has the name of a result gives way to it.
+    """
+    keep = [name for name in keep if name not in RESULTS]
     whole = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     lines = F.filter(F.split("_text", "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     rows = docs.select(*[F.col(f"`{c}`") for c in keep], whole.alias("_text"))

@@ -117,8 +117,10 @@ def map_texts(df: DataFrame, text: str, keep: list[str], compute: Callable[[Text
     """Runs `compute` over every whole text and returns the kept columns with its results.
 
     `compute` gets a TextSlice and returns one array for each column of the DDL string `made`,
-    with one entry for each text. Rows stay in their partition; nothing is shuffled.
+    with one entry for each text. Rows stay in their partition; nothing is shuffled. A kept column that
+    has the name of a made one gives way to it.
     """
+    keep = [name for name in keep if name not in StructType.fromDDL(made).names]
     narrow = df.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").cast("string").alias("_text"))
     schema = StructType(narrow.schema.fields[:-1] + StructType.fromDDL(made).fields)
 

@@ -257,6 +257,46 @@ def test_empty_tables(docs):
     assert rules.judge(none, ["doc_id"]).count() == 0
 
 
+def test_queries_on_empty_tables(spark, tmp_path):
+    folder = scale_dir("sf0.001")
+    for name in ("documents", "labels", "pages"):
+        spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for run in (language.run_language_id, quality.run_quality, html.run_main_text, urls.run_url_filter, exact.run_exact_dedup):
+        assert run(spark, str(tmp_path)).count() == 0
+    # Documents without any label have a defined result too.
+    spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string")).write.mode("overwrite").parquet(str(tmp_path / "documents.parquet"))
+    assert {r["lang_pred"] for r in language.run_language_id(spark, str(tmp_path)).select("lang_pred").distinct().collect()} == {"und"}
+    assert {(r["score"], r["predicted"]) for r in quality.run_quality(spark, str(tmp_path)).select("score", "predicted").distinct().collect()} == {(0.5, 0)}
+
+
+def test_results_replace_kept_columns_of_their_names(docs):
+    clashing = docs.withColumn("n_chars", F.lit("x")).withColumn("kept", F.lit("x")).withColumn("lang_pred", F.lit(1))
+    assert clashing.count() == html.extract(clashing, ["doc_id", "n_chars", "text"], html="text").filter("n_chars >= 0").count()
+    assert rules.judge(clashing, ["doc_id", "kept"]).select("kept").distinct().count() <= 2
+    model = language.LanguageModel(["en"], np.zeros((1, language.BINS + 1), np.float32), np.zeros(1))
+    assert language.predict(clashing, model, ["doc_id", "lang_pred"]).columns == ["doc_id", "lang_pred", "score"]
+
+
+@pytest.mark.parametrize("page, want", [  # made-up pages that aren't among the labelled ones
+    ("<body><div class='story'><h1>Bridge opens</h1><div>The bridge opened on Monday.</div><div>Crowds came early.</div></div><footer>Imprint</footer></body>",
+     "Bridge opens|The bridge opened on Monday.|Crowds came early."),
+    ("<article><h1>Packing list</h1><ul><li>Socks</li><li><a href='/m'>A map</a></li></ul><p>That is all you need.</p></article>",
+     "Packing list|Socks|A map|That is all you need."),
+    ("<article><h1>The mill</h1><p>It runs again.</p><p><a href='/x'>Read the report of the miller</a></p></article>", "The mill|It runs again.|Read the report of the miller"),
+    ("<body><div class='modal popup'><p>We use cookies on this site.</p></div><main><h1>Owls</h1><p>Owls hunt at night.</p>"
+     "<div class='recommended'><p>Ten facts about bats.</p></div><p>They hear well.</p></main></body>", "Owls|Owls hunt at night.|They hear well."),
+    ("<body><table class='layout'><tr><td class='nav'><a href='/'>Index</a></td><td><h2>Tides</h2><p>The moon pulls the sea.</p><p>Twice a day it rises.</p></td></tr></table></body>",
+     "Tides|The moon pulls the sea.|Twice a day it rises."),
+    ("<body><div role='navigation'><a href='/'>Home</a></div><div role='main'><h1>Clay</h1><h2>Digging</h2><p>Dig after rain.</p><figure><figcaption>A clay pit</figcaption></figure>"
+     "<h2>Firing</h2><p>Heat it slowly.</p></div><div role='contentinfo' class='footer'>Imprint and contact</div></body>",
+     "Clay|Digging|Dig after rain.|A clay pit|Firing|Heat it slowly."),
+    ("<body><section class='content'><p>Long ago there was a king.</p><p>He had <a href='/d'>three daughters</a>.</p></section><section class='comments'><p>I know this tale.</p></section>"
+     "<div class='cookie'><p>Cookies help us.</p></div></body>", "Long ago there was a king.|He had three daughters."),
+])
+def test_main_text_in_other_layouts(page, want):
+    assert html.main_text(page, html.learn_weights()).replace("\n\n", "|") == want
+
+
 def test_quality_filter_keeps_rows_whole(spark):
     good = "The old harbour town woke slowly, and people walked to the market. " * 12
     rows = [(i, good + str(i), i) for i in range(20)] + [(i, "## $$ %% || <> 77 " * 20 + str(i), i) for i in range(20, 40)]
