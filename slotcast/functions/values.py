@@ -24,6 +24,11 @@ def positive_zero(col: Column) -> Column:
     return F.when(col == 0.0, F.lit(0.0)).otherwise(col)
 
 
+def plain_text(name: str) -> Column:
+    """Text without surrounding white space, in lower case; NULL if nothing is left."""
+    return F.nullif(F.lower(F.btrim(F.col(name), F.lit(" \t\n\x0b\f\r"))), F.lit(""))
+
+
 def clip01(col: Column) -> Column:
     """Clamp to [0, 1]; NULL and NaN stay missing (NULL), never 0."""
     clean = nan_to_null(col)

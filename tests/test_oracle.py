@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import pytest
 
+from slotcast.operators import attributes as at
 from slotcast.operators import forecasts as fx
 from slotcast.operators import panel as pn
 from slotcast.operators import reference as ref
@@ -94,6 +95,7 @@ MORE = [
     ("shuffled_folds", fo.run_shuffled_folds, fo.SHUFFLED_FOLDS_SQL, ["Index"]),
     ("stratified_folds", fo.run_stratified_folds, fo.STRATIFIED_FOLDS_SQL, ["Index"]),
     ("impute_hierarchical", im.run_impute_hierarchical, im.IMPUTE_HIERARCHICAL_SQL, ["Index"]),
+    ("repair_attributes", at.run_repair_attributes, at.REPAIR_ATTRIBUTES_SQL, ["Index"]),
     ("impute_train_median", im.run_impute_train_median, im.IMPUTE_TRAIN_MEDIAN_SQL, ["Index"]),
 ]
 
