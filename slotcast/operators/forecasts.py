@@ -86,6 +86,16 @@ def weighted_blend(pairs: DataFrame, weights: tuple[float, float] = FINAL_WEIGHT
     return pairs.select("Index", (F.lit(ws) * F.col("stack") + F.lit(wp) * F.col("peak")).alias("demand"))
 
 
+def best_weight(rows: DataFrame, a: str, b: str, y: str) -> float:
+    """The w in [0, 1] for which ``w·a + (1 − w)·b`` has the smallest squared error against ``y``.
+
+    The error is a parabola in w, so two sums over the rows give its lowest point. Equal forecasts give 1.
+    """
+    gap = F.col(a) - F.col(b)
+    slope, curve = rows.agg(F.sum(gap * (F.col(y) - F.col(b))), F.sum(gap * gap)).first()
+    return min(1.0, max(0.0, slope / curve)) if curve else 1.0
+
+
 def _sweep(pairs: DataFrame, weights: tuple[float, ...]) -> DataFrame:
     w = F.explode(F.array(*[F.lit(float(x)) for x in weights])).alias("weight")
     swept = pairs.select("Index", "stack", "peak", w)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -210,51 +211,114 @@ def tail_forecast(spark: SparkSession, base: str, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/candidates").select("candidate", "Index", "demand")
 
 
-PROFILE_FEATURES = ("slot", "hour", "slot_sin", "slot_cos", "hour_sin", "hour_cos", "Temperature", "NumberofLanes",
-                    "RoadType_code", "LargeVehicles_code", "Weather_code") + pr.PROFILE_COLUMNS
+def tuned_blend(spark: SparkSession, base: str, out: str, settings: md.TreeSettings = TAIL_S) -> DataFrame:
+    """Squared-error and asymmetric trees, mixed with the weight that forecasts held-out readings best.
 
-
-def profile_forecast(spark: SparkSession, base: str, out: str) -> DataFrame:
-    """Early-window model: validate by cell on day 48, refit, forecast day 49, blend with the anchor."""
-    keep = ("Temperature", "NumberofLanes", "RoadType", "LargeVehicles", "Weather")
+    One row for each labelled row, forecast by models that never saw its fold, and for each test row,
+    with the mean of the fold models. ``out`` receives ``report.json`` with the weight and the
+    held-out R² of both models and of the blend.
+    """
+    train, test = _tables(spark, base)
+    oof, tst = md.cross_validate(_stats(train, test), settings, fit_hook=md.asymmetric_fit, also=("squared",))
+    held_out = cut_lineage(oof)
+    weight = fx.best_weight(held_out, "squared", "p", "y")
+    blend = F.lit(weight) * F.col("squared") + F.lit(1 - weight) * F.col("asymmetric")
+    both = held_out.select("Index", F.lit("train").alias("split"), "squared", F.col("p").alias("asymmetric"), "y").unionByName(
+        tst.groupBy("Index").agg(F.avg("squared").alias("squared"), F.avg("p").alias("asymmetric")).withColumn("split", F.lit("test")),
+        allowMissingColumns=True).withColumn("demand", values.clip01(blend))
+    both = cut_lineage(both)
+    r2 = {f"oof_r2_{name}": md.pooled_r2(both.filter("split = 'train'").select("y", F.col(name).alias("p")))
+          for name in ("squared", "asymmetric", "demand")}
+    _report(spark, f"{out}/report.json", squared_weight=weight, baseline_r2=md.loo_baseline_r2(train), **r2)
+    return both.select("Index", "split", "squared", "asymmetric", "demand")
+
+
+PROFILE_NOMINAL = ("RoadType", "LargeVehicles", "Weather", "Landmarks", "gh_p4")
+PROFILE_CONTEXT = ("slot", "hour", "slot_sin", "slot_cos", "hour_sin", "hour_cos", "Temperature", "NumberofLanes",
+                   *(f"{name}_code" for name in PROFILE_NOMINAL))
+#: The first early-window model sees the level and direction of a profile, the second also how it moves.
+PROFILE_LEVEL = PROFILE_CONTEXT + pr.SLOT_COLUMNS + pr.SUMMARY_COLUMNS + ("m_trend",)
+PROFILE_FEATURES = PROFILE_CONTEXT + pr.PROFILE_COLUMNS
+#: Weights of the early-window forecasts in mixes with the anchor: of the second model, and of both models' mean.
+PROFILE_MIXES = (0.06, 0.08, 0.10, 0.12)
+PROFILE_EVEN_MIXES = (0.08, 0.10, 0.12)
+
+
+def _profile_frame(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of the early-window models, with folds that split no cell on the rows to learn from.
+
+    Trees learn the daytime deviation ``_resid`` from ``_base``, the cell's own clipped early mean, so a
+    cell whose level no training cell shares (a held-out hub) still starts from its own level.
+    """
+    keep = ("Temperature", "NumberofLanes", "RoadType", "LargeVehicles", "Weather", "Landmarks")
     train = pn.labelled_readings(readers.read_observations(spark, base), keep)
     test = pn.test_readings(readers.read_test_rows(spark, base), keep)
     rows = pr.training_set(train, test)
-    for c in ("RoadType", "LargeVehicles", "Weather"):
+    for c in PROFILE_NOMINAL:
         rows = rows.withColumn(c, F.coalesce(F.col(c), F.lit(pn.MISSING)))
-    rows = ordinal_codes(rows, ("RoadType", "LargeVehicles", "Weather"))
-    feats = list(PROFILE_FEATURES)
+    rows = ordinal_codes(rows, PROFILE_NOMINAL)
     rows = rows.select("Index", "split", "geohash", "demand",
-                       *[F.coalesce(values.nan_to_null(F.col(c).cast("double")), F.lit(-1.0)).alias(c) for c in feats])
-    # Trees learn the daytime deviation from the cell's own clipped early mean, so a cell
-    # whose level no training cell shares (a held-out hub) still starts from its own level.
+                       *[F.coalesce(values.nan_to_null(F.col(c).cast("double")), F.lit(-1.0)).alias(c) for c in PROFILE_FEATURES])
     rows = rows.withColumn("_base", F.when(F.col("m_mean") >= 0, values.clip01(F.col("m_mean"))).otherwise(0.0)) \
                .withColumn("_resid", F.col("demand") - F.col("_base"))
-    fit_all = rows.filter(F.col("split") == "train")
-    cell_folds = fo.group_folds(fit_all.select("Index", "geohash")).select("Index", "fold")
-    frame = cut_lineage(rows.join(cell_folds, "Index", "left"))
-    oof = []
+    cell_folds = fo.group_folds(rows.filter("split = 'train'").select("Index", "geohash")).select("Index", "fold")
+    return cut_lineage(rows.join(cell_folds, "Index", "left"))
+
+
+def _profile_scores(frame: DataFrame, settings: md.TreeSettings) -> dict[str, float | None]:
+    """R² of the second early-window model on cells that it never saw, and of the early mean on the same rows."""
+    known, held_out = frame.filter("split = 'train'"), []
     for f in range(5):
-        s = replace(PROFILE, seed=PROFILE.seed + f)
-        assembler, model = md.fit_gbt(frame.filter((F.col("split") == "train") & (F.col("fold") != f)), feats, s,
-                                      label="_resid")
-        pred = md.predict(assembler, model, frame.filter(F.col("fold") == f), offset="_base")
-        oof.append(pred.select("Index", F.col("demand").alias("y"), F.col("prediction").alias("p")))
-    u = oof[0]
-    for o in oof[1:]:
-        u = u.unionByName(o)
-    u = cut_lineage(u)
-    naive = frame.filter(F.col("split") == "train").select(F.col("demand").alias("y"), F.col("_base").alias("p"))
-    _report(spark, f"{out}/report.json", oof_r2=md.pooled_r2(u), naive_r2=mx.r2_table(naive, []).first()["r2"])
-    assembler, model = md.fit_gbt(frame.filter(F.col("split") == "train"), feats, PROFILE, label="_resid")
-    fc = md.predict(assembler, model, frame.filter(F.col("split") == "test"), offset="_base").select(
-        "Index", F.col("prediction").alias("demand"))
-    fc = cut_lineage(fc)
-    fc.write.mode("overwrite").parquet(f"{out}/forecast")
-    blend = _with_anchor(spark, base, fc.withColumnRenamed("demand", "blend"))
+        trees = md.fit_gbt(known.filter(F.col("fold") != f), list(PROFILE_FEATURES), replace(settings, seed=settings.seed + f), label="_resid")
+        held_out.append(md.predict(*trees, known.filter(F.col("fold") == f), offset="_base")
+                          .select(F.col("demand").alias("y"), F.col("prediction").alias("p")))
+    naive = known.select(F.col("demand").alias("y"), F.col("_base").alias("p"))
+    return {"oof_r2": md.pooled_r2(cut_lineage(reduce(DataFrame.unionByName, held_out))), "naive_r2": md.pooled_r2(naive)}
+
+
+def _profile_predictions(frame: DataFrame, features: tuple[str, ...], settings: md.TreeSettings, name: str) -> DataFrame:
+    """(Index, ``name``): forecasts of the test rows by trees fitted on every row to learn from."""
+    trees = md.fit_gbt(frame.filter("split = 'train'"), list(features), settings, label="_resid")
+    return md.predict(*trees, frame.filter("split = 'test'"), offset="_base").select("Index", F.col("prediction").alias(name))
+
+
+def profile_forecast(spark: SparkSession, base: str, out: str, settings: md.TreeSettings = PROFILE) -> DataFrame:
+    """Early-window model: validate by cell on day 48, refit, forecast day 49, blend with the anchor."""
+    frame = _profile_frame(spark, base)
+    _report(spark, f"{out}/report.json", **_profile_scores(frame, settings))
+    _profile_predictions(frame, PROFILE_FEATURES, settings, "demand").write.mode("overwrite").parquet(f"{out}/forecast")
+    forecast = spark.read.parquet(f"{out}/forecast")
+    blend = _with_anchor(spark, base, forecast.withColumnRenamed("demand", "blend"))
     sweep = _sweep(blend.select("Index", "anchor", "blend"), [1 - w for w in PROFILE_SWEEP], prefix="anchor")
     writers.write_candidate_tables(sweep.withColumn("weight", F.lit(None).cast("double")), f"{out}/blends")
-    return spark.read.parquet(f"{out}/forecast")
+    return forecast
+
+
+def profile_candidates(rows: DataFrame) -> DataFrame:
+    """(candidate, Index, anchor, demand) from rows with ``anchor`` and both early-window forecasts."""
+    first, second, anchor = F.col("profile_1"), F.col("profile_2"), F.col("anchor")
+    made = {"profile_1": first, "profile_2": second}
+    made |= {f"mix_{round(w * 100):02d}": F.lit(1 - w) * anchor + F.lit(w) * second for w in PROFILE_MIXES}
+    made |= {f"both_{round(w * 100):02d}": F.lit(1 - w) * anchor + F.lit(w / 2) * (first + second) for w in PROFILE_EVEN_MIXES}
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("candidate"), values.clip01(v).alias("demand")) for name, v in made.items()]))
+    return rows.select("Index", "anchor", each.alias("c")).select("c.candidate", "Index", "anchor", "c.demand")
+
+
+def profile_blend(spark: SparkSession, base: str, out: str, settings: md.TreeSettings = PROFILE) -> DataFrame:
+    """Two early-window models, their mean, and mixes of each with the anchor forecast.
+
+    ``out`` receives one table for each of the ``candidates``, ``moved`` with the share of rows that a
+    candidate moves noticeably from the anchor, and ``report.json``.
+    """
+    frame = _profile_frame(spark, base)
+    _report(spark, f"{out}/report.json", **_profile_scores(frame, settings))
+    first = _profile_predictions(frame, PROFILE_LEVEL, replace(settings, seed=settings.seed + 7), "profile_1")
+    second = _profile_predictions(frame, PROFILE_FEATURES, settings, "profile_2")
+    found = cut_lineage(profile_candidates(_with_anchor(spark, base, first.join(second, "Index"))))
+    moved = (F.abs(F.col("demand") - F.col("anchor")) > fx.MOVED).cast("double")
+    found.groupBy("candidate").agg(F.avg(moved).alias("share_moved")).write.mode("overwrite").parquet(f"{out}/moved")
+    writers.write_candidate_tables(found.select("candidate", F.lit(None).cast("double").alias("weight"), "Index", "demand"), f"{out}/candidates")
+    return spark.read.parquet(f"{out}/candidates").select("candidate", "Index", "demand")
 
 
 # ---------------------------------------------------------------- jobs over a table folder
@@ -299,3 +363,13 @@ def run_tail_forecast(spark, base):
 def run_profile_forecast(spark, base):
     """The early-window model's day-49 forecast."""
     return profile_forecast(spark, base, scratch_dir(spark, "profile-forecast"))
+
+
+def run_profile_blend(spark, base):
+    """Two early-window models and their mixes with the anchor, one table each."""
+    return profile_blend(spark, base, scratch_dir(spark, "profile-blend"))
+
+
+def run_tuned_blend(spark, base):
+    """Both tree models and their blend by the weight that held-out readings call for."""
+    return tuned_blend(spark, base, scratch_dir(spark, "tuned-blend"))
