@@ -20,6 +20,10 @@ REFERENCE_DAY = 48
 OFFSETS = (-4, -2, -1, 1, 2, 4, 8)
 
 
+PRIOR_DAY_COLUMNS = ("d48_same_slot", "d48_gh_mean", "d48_gh_std", "d48_gh_min", "d48_gh_max", "d48_p4_mean", "d48_p4_std", "d48_slot_mean",
+                     "d48_slot_std", "d48_slot_m4", "d48_slot_m2", "d48_slot_m1", "d48_slot_p1", "d48_slot_p2", "d48_slot_p4", "d48_slot_p8")
+
+
 def offset_name(o: int) -> str:
     """Column name of the reference value ``o`` slots away: d48_slot_m4 … d48_slot_p8."""
     return f"d48_slot_{'m' if o < 0 else 'p'}{abs(o)}"
@@ -79,6 +83,17 @@ def attach_offsets(rows: DataFrame, ref: DataFrame, offsets: tuple[int, ...] = O
     return rows.join(wide, ["geohash", "slot"], "left")
 
 
+def prior_day_features(rows: DataFrame, ref: DataFrame, day: int = REFERENCE_DAY) -> DataFrame:
+    """All lookups into the reference day, for rows of later days only; earlier rows get NULL.
+
+    A reading of the reference day would otherwise see its own demand. Such rows skip the joins.
+    """
+    later = attach_offsets(rows.filter(F.col("day") > day), ref, (0, *OFFSETS)).withColumnRenamed(offset_name(0), "d48_same_slot")
+    later = (later.withColumn("gh_p4", cells.prefix("geohash", 4)).join(cell_stats(ref).drop("n"), "geohash", "left")
+                  .join(area_stats(ref).drop("n"), "gh_p4", "left").join(F.broadcast(slot_stats(ref).drop("n")), "slot", "left"))
+    return later.drop("gh_p4").unionByName(rows.filter(F.col("day") <= day), allowMissingColumns=True)
+
+
 def reference_day_forecast(test: DataFrame, ref: DataFrame) -> DataFrame:
     """No-model forecast: same cell and slot, else the cell mean, else the overall mean."""
     same = same_slot_stats(ref).select("geohash", "slot", "d48_same_slot")
@@ -127,6 +142,12 @@ def run_offsets(spark, base):
     return out.select("Index", *[offset_name(o) for o in OFFSETS])
 
 
+def run_prior_day_features(spark, base):
+    """Every reference-day lookup of both splits, without leaks into the reference day itself."""
+    rows = pn.panel(spark, base).select("Index", "split", "geohash", "day", "slot")
+    return prior_day_features(rows, _ref(spark, base)).select("Index", "split", *PRIOR_DAY_COLUMNS)
+
+
 def run_reference_day_forecast(spark, base):
     """Model-free forecast of every usable test row from the reference day."""
     test = pn.test_readings(readers.read_test_rows(spark, base))
@@ -160,6 +181,17 @@ OFFSETS_SQL = sql.with_ctes(sql.PANEL_CTE, "ref AS (SELECT geohash, slot, avg(de
     f"(SELECT v FROM ref r WHERE r.geohash = p.geohash AND r.slot = p.slot + ({o})) AS {offset_name(o)}"
     for o in OFFSETS) + " FROM panel p")
 
+PRIOR_DAY_FEATURES_SQL = sql.with_ctes(sql.PANEL_CTE, _REF, """
+s AS (SELECT geohash, slot, avg(demand) AS v FROM ref GROUP BY 1, 2)""", """
+g AS (SELECT geohash, avg(demand) AS d48_gh_mean, stddev_samp(demand) AS d48_gh_std, min(demand) AS d48_gh_min, max(demand) AS d48_gh_max FROM ref GROUP BY 1)""", """
+a AS (SELECT substr(geohash, 1, 4) AS area, avg(demand) AS d48_p4_mean, stddev_samp(demand) AS d48_p4_std FROM ref GROUP BY 1)""", """
+t AS (SELECT slot, avg(demand) AS d48_slot_mean, stddev_samp(demand) AS d48_slot_std FROM ref GROUP BY 1)""",
+    body="SELECT p.Index, p.split, (SELECT v FROM s WHERE s.geohash = p.geohash AND s.slot = p.slot AND p.day > 48) AS d48_same_slot, "
+    "d48_gh_mean, d48_gh_std, d48_gh_min, d48_gh_max, d48_p4_mean, d48_p4_std, d48_slot_mean, d48_slot_std, " + ", ".join(
+        f"(SELECT v FROM s WHERE s.geohash = p.geohash AND s.slot = p.slot + ({o}) AND p.day > 48) AS {offset_name(o)}" for o in OFFSETS) + """
+FROM panel p LEFT JOIN g ON g.geohash = p.geohash AND p.day > 48 LEFT JOIN a ON a.area = substr(p.geohash, 1, 4) AND p.day > 48
+             LEFT JOIN t ON t.slot = p.slot AND p.day > 48""")
+
 REFERENCE_DAY_FORECAST_SQL = sql.with_ctes(sql.TRAIN_CTE, sql.TEST_CTE, _REF, """
 s AS (SELECT geohash, slot, avg(demand) AS v FROM ref GROUP BY 1, 2)""", """
 c AS (SELECT geohash, avg(demand) AS v FROM ref GROUP BY 1)""", body="""

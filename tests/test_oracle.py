@@ -18,6 +18,7 @@ from slotcast.operators import history as hi
 from slotcast.operators import impute as im
 from slotcast.operators import metrics as mx
 from slotcast.operators import profile as pr
+from slotcast.operators import series as se
 from slotcast.operators import spatial as sp
 
 from .conftest import assert_frames_match, duck_for, scale_dir
@@ -58,6 +59,8 @@ CASES = [
     ("reference_slot_stats", ref.run_slot_stats, ref.SLOT_STATS_SQL, ["slot"]),
     ("reference_same_slot", ref.run_same_slot, ref.SAME_SLOT_SQL, ["Index"]),
     ("reference_offsets", ref.run_offsets, ref.OFFSETS_SQL, ["Index"]),
+    ("prior_day_features", ref.run_prior_day_features, ref.PRIOR_DAY_FEATURES_SQL, ["Index"]),
+    ("complete_panel", se.run_complete_panel, se.COMPLETE_PANEL_SQL, ["geohash", "day", "slot"]),
     ("reference_day_forecast", ref.run_reference_day_forecast, ref.REFERENCE_DAY_FORECAST_SQL, ["Index"]),
 ]
 
