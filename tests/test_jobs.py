@@ -139,3 +139,10 @@ def test_stream_slot_panel_restart_equals_batch(spark):
     ing = st.stream_ingest(spark, glob, f"{out}/i", f"{out}/ck3", max_files=3).toPandas()
     want3 = pn.labelled_readings(readers.read_observations(spark, base)).toPandas()
     assert_frames_match(ing, want3[ing.columns.tolist()], ["Index"])
+
+
+def test_ids_of_forecasts_are_not_gathered_on_the_driver(spark):
+    forecasts = spark.createDataFrame([("a", 1, 0.5), ("a", 1, 0.5), ("b", 2, None)], "model string, Index long, demand double")
+    tagged = ingest.tagged_forecasts(forecasts, spark.createDataFrame([(1,), (3,)], "Index long"))
+    assert {tuple(r) for r in tagged.collect()} == {("a", 1, 0.5, True), ("b", 2, None, False)} and tagged.count() == 2
+    assert "Broadcast" not in tagged._jdf.queryExecution().executedPlan().toString()
