@@ -76,6 +76,13 @@ def test_long_lists_are_settled_in_blocks(spark):
     assert got == dict(enumerate(group))
 
 
+def test_shingle_sets_are_made_where_the_texts_lie(spark, docs):
+    members = spark.createDataFrame([(3,), (5,)], "node long")
+    sets = minhash.shingle_sets(docs.select(F.col("doc_id").alias("node"), "text"), members, 2)
+    assert {3, 5} <= {r["node"] for r in sets.collect()}
+    assert "Exchange hashpartitioning(node" not in sets._jdf.queryExecution().executedPlan().toString()
+
+
 def test_exact_copies_and_shared_digests(docs):
     same = {}
     for k, text in enumerate(TEXTS):
