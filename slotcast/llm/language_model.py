@@ -16,6 +16,7 @@ ignored. The documents must be a stored table, which is read twice and must come
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,12 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.llm.textarrays import mix, text_slices
+from slotcast.llm.textarrays import distinct, mix, text_slices
 from slotcast.session import cut_lineage, table_path
 
 BLOCK_DOCS = 2048
 BLOCKS_PER_SHARD = 4
 BUCKETS = 24
+PACKED_BYTES = 1 << 24
 _END = np.uint64(0x5DEECE66D5DEECE7)
 _ONE = np.uint64(1)
 
@@ -64,9 +66,37 @@ def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _count_block(texts: pa.Array, held_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     words, pairs, begins = token_keys(texts)
-    training = np.repeat(~held_out, np.diff(begins)).astype(np.float64)
-    keys, back = np.unique(np.concatenate([words, pairs]), return_inverse=True)
-    return keys, np.bincount(back, np.concatenate([training, training]), len(keys)).astype(np.uint64)
+    training = np.repeat(~held_out, np.diff(begins))
+    keys, learnt = distinct(np.concatenate([words, pairs])), np.sort(np.concatenate([words[training], pairs[training]]))
+    return keys, (np.searchsorted(learnt, keys, "right") - np.searchsorted(learnt, keys)).astype(np.uint64)
+
+
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cuts batches wherever the number in their first column changes."""
+    for batch in batches:
+        numbers = np.asarray(batch.column(0))
+        cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(numbers)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if b > a:
+                yield int(numbers[a]), batch.slice(a, b - a)
+
+
+def packed(blocks: DataFrame) -> DataFrame:
+    """The documents of each block in a few compressed pieces, so that a shuffle of whole texts moves less."""
+    def pack(batches):
+        for block, part in _by_block(batches):
+            for piece in text_slices(part.column(part.num_columns - 1), PACKED_BYTES):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                    stream.write_batch(part.slice(piece.first, len(piece)))
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                                                 names=["block", "docs"])
+
+    return blocks.select("block", "id", "held_out", "text").mapInArrow(pack, "block long, docs binary")
+
+
+def _unpacked(pieces: pa.Table) -> pa.Table:
+    return pa.concat_tables([pa.ipc.open_stream(piece.as_buffer()).read_all() for piece in pieces["docs"]])
 
 
 def corpus_counts(blocks: DataFrame, shards: int) -> DataFrame:
@@ -87,16 +117,12 @@ def corpus_counts(blocks: DataFrame, shards: int) -> DataFrame:
                 names=["shard", "block", "size", "keys", "counts"])
 
         at, parts = None, []
-        for batch in batches:
-            numbers = np.asarray(batch.column(0))
-            cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(numbers)]
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                if b > a:
-                    if parts and numbers[a] != at:
-                        yield rows(at, parts)
-                        parts = []
-                    at = int(numbers[a])
-                    parts.append(batch.slice(a, b - a))
+        for block, part in _by_block(batches):
+            if parts and block != at:
+                yield rows(at, parts)
+                parts = []
+            at = block
+            parts.append(part)
         if parts:
             yield rows(at, parts)
 
@@ -104,9 +130,10 @@ def corpus_counts(blocks: DataFrame, shards: int) -> DataFrame:
         sizes = table["size"].to_pylist()
         keys = np.concatenate([np.cumsum(_unpack(k, n), dtype=np.uint64) for k, n in zip(table["keys"].to_pylist(), sizes)])
         own = np.concatenate([_unpack(c, n) for c, n in zip(table["counts"].to_pylist(), sizes)])
-        distinct, back = np.unique(keys, return_inverse=True)
-        total = np.bincount(back, own.astype(np.float64), len(distinct)).astype(np.uint64)
-        known = total[(distinct & _ONE == _ONE) & (total > 0)]
+        merged = distinct(keys)
+        back = np.searchsorted(merged, keys)
+        total = np.bincount(back, own.astype(np.float64), len(merged)).astype(np.uint64)
+        known = total[(merged & _ONE == _ONE) & (total > 0)]
         ends = np.cumsum(sizes)
         found = total[back]
         shard = table["shard"][0].as_py()
@@ -133,7 +160,7 @@ class Mixture:
 def _token_counts(docs: pa.Table, counts: pa.Table) -> tuple[np.ndarray, ...]:
     """Per token the training counts of the word, the pair and the context, and each text's first token."""
     words, pairs, begins = token_keys(docs["text"])
-    keys = np.unique(np.concatenate([words, pairs]))
+    keys = distinct(np.concatenate([words, pairs]))
     order = np.argsort(np.asarray(counts["shard"]))
     sizes, packed = np.asarray(counts["size"])[order], counts["counts"].to_pylist()
     found = np.concatenate([_unpack(packed[k], n) for k, n in zip(order, sizes)]).astype(np.float64)
@@ -155,7 +182,8 @@ def fit(blocks: DataFrame, counts: DataFrame, rounds: int = 25) -> Mixture:
     totals = counts.filter("block = -1").agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).first()
     tokens, words = totals["tokens"] or 0, totals["words"] or 0
 
-    def histogram(key, docs: pa.Table, found: pa.Table) -> pa.Table:
+    def histogram(key, pieces: pa.Table, found: pa.Table) -> pa.Table:
+        docs = _unpacked(pieces)
         word, pair, context, begins = _token_counts(docs, found)
         own = np.repeat(~np.asarray(docs["held_out"]), np.diff(begins))
         bucket, shares = _shares(*(x[own] - 1 for x in (word, pair, context)), tokens - 1, words)
@@ -163,7 +191,7 @@ def fit(blocks: DataFrame, counts: DataFrame, rounds: int = 25) -> Mixture:
         codes, n = np.unique((bucket << 16) | (steps[0] << 8) | steps[1], return_counts=True)
         return pa.table({"code": codes, "n": n})
 
-    sums = (blocks.groupBy("block").cogroup(counts.filter("block >= 0").groupBy("block"))
+    sums = (packed(blocks).groupBy("block").cogroup(counts.filter("block >= 0").groupBy("block"))
                   .applyInArrow(histogram, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas())
     weights = np.full((BUCKETS, 3), 1 / 3)
     code, n = sums["code"].to_numpy(np.int64), sums["n"].to_numpy(float)
@@ -187,7 +215,8 @@ def score(docs: DataFrame, held_out, id_column: str = "doc_id", text: str = "tex
     counts = cut_lineage(corpus_counts(blocks, shards))
     model = fit(blocks, counts)
 
-    def score_block(key, docs: pa.Table, found: pa.Table) -> pa.Table:
+    def score_block(key, pieces: pa.Table, found: pa.Table) -> pa.Table:
+        docs = _unpacked(pieces)
         word, pair, context, begins = _token_counts(docs, found)
         bucket, shares = _shares(word, pair, context, model.tokens, model.words)
         chance = np.log10((model.weights[bucket].T * shares).sum(0))
@@ -198,7 +227,7 @@ def score(docs: DataFrame, held_out, id_column: str = "doc_id", text: str = "tex
             "train_tokens": np.full(len(docs), model.tokens), "base_score": add(base), "score": add(chance)})
 
     kind = blocks.schema["id"].dataType.simpleString()
-    scored = (blocks.groupBy("block").cogroup(counts.filter("block >= 0").groupBy("block")).applyInArrow(
+    scored = (packed(blocks).groupBy("block").cogroup(counts.filter("block >= 0").groupBy("block")).applyInArrow(
         score_block, f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
     return scored.withColumnRenamed("id", id_column)
 

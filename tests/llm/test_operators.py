@@ -312,3 +312,13 @@ def test_quality_filter_keeps_rows_whole(spark):
     kept = quality.keep_good(docs, labels)
     assert kept.columns == docs.columns
     assert {tuple(r) for r in kept.collect() if r["doc_id"] < 40} == set(rows[:20])
+
+
+def test_blocks_of_texts_are_packed_whole_and_small(spark):
+    texts = [None, "", *(f"the same few words again and again {k}" for k in range(500))]
+    blocks = spark.createDataFrame([(k // 300, k, k % 5 == 1, text) for k, text in enumerate(texts)],
+                                   "block long, id long, held_out boolean, text string").coalesce(1)
+    pieces = language_model.packed(blocks).toArrow()
+    rows = language_model._unpacked(pieces).sort_by("id").to_pydict()
+    assert rows["text"] == texts and rows["block"] == [k // 300 for k in range(len(texts))]
+    assert pieces.nbytes < sum(len(text or "") for text in texts) / 2
