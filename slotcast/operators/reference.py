@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast import oracle_parts as sql
-from slotcast.functions import cells
+from slotcast.functions import cells, clock
 from slotcast.operators import panel as pn
+from slotcast.session import store_rows
 from slotcast.sources import readers
 
 REFERENCE_DAY = 48
@@ -67,20 +68,20 @@ def attach_same_slot(rows: DataFrame, ref: DataFrame) -> DataFrame:
     return out.withColumn("n_same", F.coalesce(F.col("n_same"), F.lit(0)).cast("long"))
 
 
+def slot_means(ref: DataFrame) -> DataFrame:
+    """Per cell: ``by_slot``, the mean reference demand at each slot of the day, NULL without readings."""
+    means = same_slot_stats(ref).groupBy("geohash").agg(F.map_from_entries(F.collect_list(F.struct("slot", "d48_same_slot"))).alias("_seen"))
+    slots = F.sequence(F.lit(0), F.lit(clock.SLOTS_PER_DAY - 1))
+    return means.select("geohash", F.transform(slots, lambda s: F.try_element_at("_seen", s)).alias("by_slot"))
+
+
 def attach_offsets(rows: DataFrame, ref: DataFrame, offsets: tuple[int, ...] = OFFSETS) -> DataFrame:
     """Reference means of the row's cell at ``slot + o`` for each offset, by one join.
 
-    Each reference (cell, slot) mean is fanned out to the slots that look at it
-    (``slot − o``); a conditional aggregate folds them into one wide row per (cell, slot),
-    and a single left join attaches all offsets. No wrap past midnight.
+    Each cell brings its means of the whole day, from which a row picks. No wrap past midnight.
     """
-    means = same_slot_stats(ref).select("geohash", F.col("slot").alias("ref_slot"), "d48_same_slot")
-    fan = means.select("geohash", "ref_slot", "d48_same_slot",
-                       F.explode(F.array(*[F.lit(o) for o in offsets])).alias("o"))
-    fan = fan.withColumn("slot", F.col("ref_slot") - F.col("o")).filter(F.col("slot").between(0, 95))
-    wide = fan.groupBy("geohash", "slot").agg(
-        *[F.max(F.when(F.col("o") == o, F.col("d48_same_slot"))).alias(offset_name(o)) for o in offsets])
-    return rows.join(wide, ["geohash", "slot"], "left")
+    found = rows.join(slot_means(ref), "geohash", "left")
+    return found.select(*rows.columns, *[F.get("by_slot", F.col("slot") + o).alias(offset_name(o)) for o in offsets])
 
 
 def prior_day_features(rows: DataFrame, ref: DataFrame, day: int = REFERENCE_DAY) -> DataFrame:
@@ -113,6 +114,12 @@ def _ref(spark, base):
     return reference_rows(pn.labelled_readings(readers.read_observations(spark, base)))
 
 
+def _rows_and_reference(spark, base):
+    """Usable rows of both splits, stored once, and those of them that are readings of the reference day."""
+    rows = store_rows(pn.panel(spark, base).select("Index", "split", "geohash", "day", "slot", "demand"))
+    return rows, reference_rows(rows.filter("split = 'train'"))
+
+
 def run_cell_stats(spark, base):
     """Reference-day demand statistics per cell."""
     return cell_stats(_ref(spark, base))
@@ -137,8 +144,8 @@ def run_same_slot(spark, base):
 
 def run_offsets(spark, base):
     """Reference values at nearby slots for every usable row of both splits."""
-    rows = pn.panel(spark, base).select("Index", "geohash", "slot")
-    out = attach_offsets(rows, _ref(spark, base))
+    rows, ref = _rows_and_reference(spark, base)
+    out = attach_offsets(rows.select("Index", "geohash", "slot"), ref)
     return out.select("Index", *[offset_name(o) for o in OFFSETS])
 
 
