@@ -89,9 +89,11 @@ def prior_day_features(rows: DataFrame, ref: DataFrame, day: int = REFERENCE_DAY
 
     A reading of the reference day would otherwise see its own demand. Such rows skip the joins.
     """
-    later = attach_offsets(rows.filter(F.col("day") > day), ref, (0, *OFFSETS)).withColumnRenamed(offset_name(0), "d48_same_slot")
-    later = (later.withColumn("gh_p4", cells.prefix("geohash", 4)).join(cell_stats(ref).drop("n"), "geohash", "left")
-                  .join(area_stats(ref).drop("n"), "gh_p4", "left").join(F.broadcast(slot_stats(ref).drop("n")), "slot", "left"))
+    cell = cell_stats(ref).drop("n").join(slot_means(ref), "geohash")
+    later = rows.filter(F.col("day") > day).join(cell, "geohash", "left")
+    picked = [F.get("by_slot", F.col("slot") + o).alias(offset_name(o) if o else "d48_same_slot") for o in (0, *OFFSETS)]
+    later = later.select(*[c for c in later.columns if c != "by_slot"], *picked, cells.prefix("geohash", 4).alias("gh_p4"))
+    later = later.join(area_stats(ref).drop("n"), "gh_p4", "left").join(F.broadcast(slot_stats(ref).drop("n")), "slot", "left")
     return later.drop("gh_p4").unionByName(rows.filter(F.col("day") <= day), allowMissingColumns=True)
 
 
@@ -151,8 +153,8 @@ def run_offsets(spark, base):
 
 def run_prior_day_features(spark, base):
     """Every reference-day lookup of both splits, without leaks into the reference day itself."""
-    rows = pn.panel(spark, base).select("Index", "split", "geohash", "day", "slot")
-    return prior_day_features(rows, _ref(spark, base)).select("Index", "split", *PRIOR_DAY_COLUMNS)
+    rows, ref = _rows_and_reference(spark, base)
+    return prior_day_features(rows.drop("demand"), ref).select("Index", "split", *PRIOR_DAY_COLUMNS)
 
 
 def run_reference_day_forecast(spark, base):
